@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.validate import MONTH2, SSN9, YEAR4, check_param
 from cardlake.plans import banking
-from cardlake.plans.cleaning import clean_branches, clean_customers, clean_transactions, month_prefilter
+from cardlake.plans.cleaning import clean_customers, clean_transactions, month_prefilter
 from cardlake.tables import Tables
 
 
@@ -127,14 +127,3 @@ def number_transactions(spark: SparkSession, tables_dir: str, skip: int = 0) ->
 def branch_zip_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return banking.branch_zip_defaults(Tables(spark, tables_dir).branch_raw)
 
-
-def clean_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_customers(Tables(spark, tables_dir).cust_raw)
-
-
-def clean_branches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_branches(Tables(spark, tables_dir).branch_raw)
-
-
-def clean_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_transactions(Tables(spark, tables_dir).card_txn_raw)
