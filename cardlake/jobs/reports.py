@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.plans import loans, profiles, users
+from cardlake.plans import loans, profiles, users, validation
 from cardlake.tables import Tables
 
 
@@ -79,3 +79,11 @@ def volume_cumulative_histogram(spark: SparkSession, tables_dir: str, bins: int
 
 def monthly_sales_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.monthly_sales_series(Tables(spark, tables_dir).product_sales)
+
+
+def validate_customer_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_customer_fields(Tables(spark, tables_dir).cust_raw)
+
+
+def validate_transaction_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_transaction_fields(Tables(spark, tables_dir).card_txn_raw)

@@ -248,3 +248,81 @@ per_name AS (
 SELECT CAST(row_number() OVER (ORDER BY total_spend DESC NULLS LAST, full_name ASC NULLS LAST) AS INTEGER) AS rank,
        full_name, total_spend
 FROM per_name ORDER BY total_spend DESC NULLS LAST, full_name ASC NULLS LAST LIMIT 10"""
+_MONEY = "CAST(sum(CAST(TRANSACTION_VALUE AS DECIMAL(18,2))) AS DECIMAL(18,2))"
+TRANSACTIONS_BY_ZIP_MONTH_SQL = f"""{_CTES}
+SELECT * FROM clean_transactions
+WHERE TIMEID LIKE '201803%' AND CUST_SSN IN (
+  SELECT SSN FROM clean_customers
+  WHERE (CASE WHEN length(CUST_ZIP) = 4 THEN '0' || CUST_ZIP ELSE CUST_ZIP END) = '10001')
+ORDER BY TIMEID DESC, TRANSACTION_ID"""
+CUSTOMER_DETAILS_SQL = f"{_CTES} SELECT * FROM clean_customers WHERE SSN = 100000007"
+MONTHLY_BILLS_SQL = f"""{_CTES},
+s AS (SELECT CUST_SSN, {_MONEY} AS total FROM clean_transactions WHERE TIMEID LIKE '201803%' GROUP BY 1)
+SELECT c.SSN, coalesce(s.total, 0)::DECIMAL(18,2) AS total, '$' || CAST(coalesce(s.total, 0)::DECIMAL(18,2) AS VARCHAR) AS bill
+FROM clean_customers c LEFT JOIN s ON s.CUST_SSN = c.SSN"""
+TRANSACTIONS_BETWEEN_SQL = f"""{_CTES}
+SELECT TRANSACTION_ID, CUST_CC_NO, TIMEID, BRANCH_CODE, TRANSACTION_TYPE, TRANSACTION_VALUE FROM clean_transactions
+WHERE CUST_SSN = 100000007 AND TIMEID BETWEEN '20180301' AND '20180331' ORDER BY TIMEID DESC, TRANSACTION_ID"""
+TRANSACTION_COUNTS_BY_TYPE_SQL = f"{_CTES} SELECT TRANSACTION_TYPE, count(*) AS transactions FROM clean_transactions GROUP BY 1"
+TOP_STATES_BY_CUSTOMERS_SQL = f"""{_CTES},
+c AS (SELECT CUST_STATE, count(*) AS customers FROM clean_customers GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY customers DESC, CUST_STATE ASC NULLS LAST) AS INTEGER) AS rank, CUST_STATE, customers
+FROM c ORDER BY customers DESC, CUST_STATE ASC NULLS LAST LIMIT 10"""
+BRANCH_TRANSACTION_TOTALS_SQL = f"""{_CTES},
+t AS (SELECT BRANCH_CODE, count(*) AS n, {_MONEY} AS v FROM clean_transactions GROUP BY 1)
+SELECT b.BRANCH_CODE, b.BRANCH_NAME, b.BRANCH_STATE, coalesce(t.n, 0) AS transactions,
+       coalesce(t.v, 0)::DECIMAL(18,2) AS total_value
+FROM branch_raw b LEFT JOIN t ON t.BRANCH_CODE = b.BRANCH_CODE"""
+TRANSACTIONS_WITH_BRANCH_SQL = f"""{_CTES}
+SELECT t.TRANSACTION_ID, t.BRANCH_CODE, t.TIMEID, t.TRANSACTION_VALUE, b.BRANCH_NAME, b.BRANCH_STATE
+FROM clean_transactions t LEFT JOIN branch_raw b ON b.BRANCH_CODE = t.BRANCH_CODE"""
+REINDEX_BRANCHES_SQL = """
+SELECT l.BRANCH_CODE, b.BRANCH_NAME, b.BRANCH_CITY, b.BRANCH_STATE
+FROM (SELECT DISTINCT BRANCH_CODE FROM card_txn_raw WHERE BRANCH_CODE IS NOT NULL) l
+LEFT JOIN branch_raw b ON b.BRANCH_CODE = l.BRANCH_CODE"""
+FIND_TRANSACTION_ORPHANS_SQL = f"""{_CTES}
+SELECT TRANSACTION_ID, 'customer' AS fk, CUST_SSN AS missing_key FROM clean_transactions
+WHERE CUST_SSN IS NOT NULL AND CUST_SSN NOT IN (SELECT SSN FROM clean_customers)
+UNION ALL
+SELECT TRANSACTION_ID, 'branch', BRANCH_CODE FROM clean_transactions
+WHERE BRANCH_CODE IS NOT NULL AND BRANCH_CODE NOT IN (SELECT BRANCH_CODE FROM branch_raw)"""
+CUSTOMERS_WITHOUT_TRANSACTIONS_SQL = f"""{_CTES}
+SELECT SSN, FIRST_NAME, LAST_NAME, CUST_STATE FROM clean_customers c
+WHERE NOT EXISTS (SELECT 1 FROM clean_transactions t WHERE t.CUST_SSN = c.SSN)"""
+CARDS_NOT_ON_FILE_SQL = f"""{_CTES},
+owners AS (SELECT Credit_card_no, min(SSN) AS owner_ssn FROM clean_customers WHERE Credit_card_no IS NOT NULL GROUP BY 1)
+SELECT t.TRANSACTION_ID, t.CUST_SSN, t.CUST_CC_NO,
+       CASE WHEN c.SSN IS NULL THEN 'no_customer' ELSE 'other_card' END AS reason, o.owner_ssn
+FROM clean_transactions t LEFT JOIN clean_customers c ON c.SSN = t.CUST_SSN
+LEFT JOIN owners o ON o.Credit_card_no = t.CUST_CC_NO
+WHERE t.CUST_CC_NO IS NOT NULL AND (c.SSN IS NULL OR c.Credit_card_no IS DISTINCT FROM t.CUST_CC_NO)"""
+BRANCH_MONTHLY_REVENUE_SQL = f"""{_CTES}
+SELECT b.BRANCH_STATE, substr(t.TIMEID, 1, 6) AS month, count(*) AS transactions,
+       CAST(sum(CAST(t.TRANSACTION_VALUE AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_value
+FROM clean_transactions t JOIN branch_raw b ON b.BRANCH_CODE = t.BRANCH_CODE GROUP BY 1, 2"""
+SPEND_BY_STATE_MONTH_SQL = f"""{_CTES}
+SELECT c.CUST_STATE, substr(t.TIMEID, 1, 6) AS month, count(*) AS transactions, count(DISTINCT c.SSN) AS customers,
+       CAST(sum(CAST(t.TRANSACTION_VALUE AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_value
+FROM clean_transactions t JOIN clean_customers c ON c.SSN = t.CUST_SSN GROUP BY 1, 2"""
+CUSTOMER_MONTHLY_STATEMENTS_SQL = f"""{_CTES},
+s AS (SELECT c.SSN, substr(t.TIMEID, 1, 6) AS month, count(*) AS transactions,
+             coalesce(CAST(sum(CAST(t.TRANSACTION_VALUE AS DECIMAL(18,2))) AS DECIMAL(18,2)), 0)::DECIMAL(18,2) AS total
+      FROM clean_transactions t JOIN clean_customers c ON c.SSN = t.CUST_SSN GROUP BY 1, 2)
+SELECT SSN, month, transactions, total, '$' || CAST(total AS VARCHAR) AS bill FROM s"""
+CUSTOMER_SPEND_PROFILE_SQL = f"""{_CTES}
+SELECT CUST_SSN, count(*) AS transactions, min(TIMEID) AS first_day, max(TIMEID) AS last_day,
+       count(DISTINCT TRANSACTION_TYPE) AS types, count(DISTINCT CUST_CC_NO) AS cards, {_MONEY} AS total_value
+FROM clean_transactions WHERE CUST_SSN IS NOT NULL GROUP BY 1"""
+TYPE_SHARE_BY_STATE_SQL = f"""{_CTES},
+n AS (SELECT c.CUST_STATE, t.TRANSACTION_TYPE, count(*) AS transactions
+      FROM clean_transactions t JOIN clean_customers c ON c.SSN = t.CUST_SSN GROUP BY 1, 2)
+SELECT CUST_STATE, TRANSACTION_TYPE, transactions,
+       transactions / sum(transactions) OVER (PARTITION BY CUST_STATE) AS share FROM n"""
+NUMBER_TRANSACTIONS_SQL = f"""{_CTES}
+SELECT TRANSACTION_ID, TIMEID, row_number() OVER (ORDER BY TIMEID, TRANSACTION_ID) AS row_number FROM clean_transactions"""
+BRANCH_ZIP_DEFAULTS_SQL = """
+SELECT BRANCH_CODE, CASE WHEN BRANCH_ZIP IS NULL THEN '999999'
+       WHEN length(CAST(BRANCH_ZIP AS VARCHAR)) >= 5 THEN CAST(BRANCH_ZIP AS VARCHAR)
+       ELSE lpad(CAST(BRANCH_ZIP AS VARCHAR), 5, '0') END AS BRANCH_ZIP FROM branch_raw"""
+CLEAN_TRANSACTIONS_QUERY_SQL = cleaning.CLEAN_TRANSACTIONS_SQL
+CLEAN_BRANCHES_QUERY_SQL = cleaning.CLEAN_BRANCHES_SQL

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.text import parse_instant, strip_ws
 from cardlake.operators.maintenance import check_constraints, latest_edits, set_fields
 from cardlake.operators.relational import fill_nulls, rename_columns
-from cardlake.plans.cleaning import CUSTOMER_COLUMNS, customer_layout, transaction_layout
+from cardlake.plans.cleaning import customer_layout, transaction_layout
 
 # Fields a change request may set, and the cleaned column each one sets. The SSN never changes.
 EDITABLE_FIELDS = {
@@ -102,4 +102,11 @@ def duplicate_customer_records(cust_raw: DataFrame) -> DataFrame:
             .where(F.col("row_count") > 1))
 
 
-CUSTOMER_TABLE_COLUMNS = CUSTOMER_COLUMNS
+
+
+# Reference SQL (DuckDB).
+DUPLICATE_CUSTOMER_RECORDS_SQL = """
+SELECT SSN, count(*) AS row_count, count(DISTINCT (FIRST_NAME, MIDDLE_NAME, LAST_NAME, CREDIT_CARD_NO, APT_NO,
+       STREET_NAME, CUST_CITY, CUST_STATE, CUST_COUNTRY, CUST_ZIP, CUST_PHONE, CUST_EMAIL, LAST_UPDATED)) AS versions,
+       timezone('UTC', max(try_cast(LAST_UPDATED AS TIMESTAMPTZ))) AS latest_update
+FROM cust_raw GROUP BY SSN HAVING count(*) > 1"""
