@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.plans import cleaning, warehouse
@@ -14,11 +14,14 @@ from cardlake.sources import files
 from cardlake.tables import Tables
 
 
-def _write_counted(df: DataFrame, write) -> int:
-    """Run one write and return how many rows it wrote, observed during the write (no second pass)."""
-    seen = Observation()
-    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
-    return int(seen.get["rows"])
+def _row_counts(written: dict[str, DataFrame], label: str) -> DataFrame:
+    """One row per written output with the number of rows it holds, counted from the files."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
+             for name, df in written.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _written_table(spark: SparkSession, df: DataFrame, name: str, out: str | None) -> DataFrame:
@@ -56,9 +59,10 @@ def clean_feeds(spark: SparkSession, tables_dir: str, out: str | None = None) ->
         ("branch", cleaning.clean_branches(t.branch_raw), files.write_csv),
         ("transaction", cleaning.clean_transactions(t.card_txn_raw), files.write_csv),
     ]
-    counts = [(name, _write_counted(df, lambda d, n=name, w=write: w(d, os.path.join(out, n))))
-              for name, df, write in outputs]
-    return spark.createDataFrame(counts, "output string, row_count bigint")
+    for name, df, write in outputs:
+        write(df, os.path.join(out, name))
+    written = read_cleaned_feeds(spark, out)
+    return _row_counts(written, "output")
 
 
 def read_cleaned_feeds(spark: SparkSession, out: str) -> dict[str, DataFrame]:
@@ -75,9 +79,9 @@ def load_warehouse(spark: SparkSession, tables_dir: str, out: str | None = None)
     out = out or run_dir(spark, "warehouse")
     t = Tables(spark, tables_dir)
     tables = warehouse.load_warehouse_tables(t.cust_raw, t.branch_raw, t.card_txn_raw)
-    counts = [(name, _write_counted(df, lambda d, n=name: files.write_table(d, os.path.join(out, n))))
-              for name, df in tables.items()]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    for name, df in tables.items():
+        files.write_table(df, os.path.join(out, name))
+    return _row_counts({name: files.read_table(spark, os.path.join(out, name)) for name in tables}, "table_name")
 
 
 def load_loans_table(spark: SparkSession, records: DataFrame, status: int, target: str) -> DataFrame | None:
