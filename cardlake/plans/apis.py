@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.session import spread
+
 CHARACTER_PAGE_SCHEMA = (
     "info struct<count: bigint, pages: bigint, next: string, prev: string>, "
     "results array<struct<id: bigint, name: string, status: string, species: string, type: string, "
@@ -21,7 +23,7 @@ NUMERIC_KINDS = ("BIGINT", "DOUBLE", "FLOAT")
 
 def successful_pages(pages: DataFrame, id_col: str) -> DataFrame:
     """One row per (id, page) from its status-200 fetch; repeated fetches are identical copies."""
-    return pages.where(F.col("status") == 200).select(id_col, "page", "body").distinct()
+    return spread(pages.where(F.col("status") == 200).select(id_col, "page", "body").distinct())
 
 
 def read_api_until_last(char_pages: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from cardlake.functions.text import day_key, real_date
 from cardlake.operators.maintenance import assign_ids
 from cardlake.plans.cleaning import TRANSACTION_COLUMNS
+from cardlake.session import spread
 from cardlake.sources.feed import delivery_day, feed_records, parse_feed_lines, quarantine
 
 
 def ingest_card_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(records, bad_lines)`` from landed feed lines; identical good lines count once."""
-    parsed = parse_feed_lines(lines)
+    parsed = parse_feed_lines(spread(lines))
     return feed_records(parsed), quarantine(parsed)
 
 

@@ -79,3 +79,13 @@ def bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after checking the row count; otherwise leave the choice to AQE."""
     return F.broadcast(df) if bounded(df, max_rows) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over the cluster's cores when the scan gives fewer partitions than that.
+
+    Small document tables (one Parquet row group) would otherwise parse in a
+    single task; large inputs already arrive in enough partitions and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -31,27 +31,24 @@ DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def _kind(doc: Column, name: str) -> Column:
-    """The JSON type of one field: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID (null), OBJECT..., or null if absent."""
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{name}", "variant"))
+def _typed(field: Column, kind: Column, spark_type: str, rule: str) -> tuple[Column, Column]:
+    """The typed value of one extracted field and whether it breaks its rule.
 
-
-def _field(doc: Column, name: str, kind: str, rule: str) -> tuple[Column, Column]:
-    """The typed value of a field and whether it breaks its rule."""
-    k = _kind(doc, name)
-    absent = k.isNull() | (k == "VOID")
+    ``field`` is the field as a VARIANT (null when absent) and ``kind`` its JSON
+    type from ``schema_of_variant`` (``VOID`` for a JSON null).
+    """
+    absent = kind.isNull() | (kind == "VOID")
     if rule == "integer":
-        value = F.try_variant_get(doc, f"$.{name}", kind)
-        bad = ~absent & ((k != "BIGINT") | value.isNull())
+        value = F.try_variant_get(field, "$", spark_type)
+        bad = ~absent & ((kind != "BIGINT") | value.isNull())
     elif rule == "string":
-        value = F.try_variant_get(doc, f"$.{name}", "string")
-        bad = ~absent & (k != "STRING")
+        value = F.try_variant_get(field, "$", "string")
+        bad = ~absent & (kind != "STRING")
     else:
-        text = F.try_variant_get(doc, f"$.{name}", "string")
-        numeric = k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-        decimal_text = (k == "STRING") & text.rlike(DECIMAL_TEXT)
-        value = F.when(numeric, F.try_variant_get(doc, f"$.{name}", "double")).when(
-            decimal_text, text.try_cast("double"))
+        text = F.try_variant_get(field, "$", "string")
+        numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        decimal_text = (kind == "STRING") & text.rlike(DECIMAL_TEXT)
+        value = F.when(numeric, F.try_variant_get(field, "$", "double")).when(decimal_text, text.try_cast("double"))
         bad = ~absent & ~(numeric | decimal_text)
     return F.when(~absent, value), bad
 
@@ -60,26 +57,35 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse landed lines (``file_name, line_no, line``).
 
     Returns every non-blank line with ``good`` (a JSON object whose fields all
-    have the right types), ``problem`` (why a bad line is bad) and the nine
-    typed fields (null on bad lines).
+    have the right types), ``problem`` (why a bad line is bad, null on good
+    lines) and the nine typed fields; callers use the fields of good lines
+    only. Parsing is staged so each field is extracted and typed once: line to
+    VARIANT, fields and their JSON kinds, typed values and rule flags, problem.
     """
     blank = F.regexp_replace(F.col("line"), EDGE_SPACE, "") == ""
-    doc = F.try_parse_json(F.col("line"))
-    parsed = lines.where(~blank).select("file_name", "line_no", "line", doc.alias("_doc"))
-    d = F.col("_doc")
-    is_object = F.coalesce(F.schema_of_variant(d).startswith("OBJECT"), F.lit(False))
-    values, bads = {}, []
-    for name, kind, rule in FEED_FIELDS:
-        values[name], bad = _field(d, name, kind, rule)
-        bads.append(F.when(bad, F.lit(name)))
-    wrong = F.array_compact(F.array(*bads))
-    problem = (F.when(d.isNull(), F.lit("not json")).when(~is_object, F.lit("not an object"))
-               .when(F.size(wrong) > 0, F.concat(F.lit("wrong type: "), F.array_join(wrong, ","))))
-    out = parsed.select("file_name", "line_no", "line", problem.alias("problem"),
-                        *[values[name].alias(name) for name, _, _ in FEED_FIELDS])
-    return out.withColumn("good", F.col("problem").isNull()).select(
-        "file_name", "line_no", "line", "good", "problem",
-        *[F.when(F.col("good"), F.col(name)).alias(name) for name, _, _ in FEED_FIELDS])
+    keep = ["file_name", "line_no", "line"]
+    names = [name for name, _, _ in FEED_FIELDS]
+    docs = lines.where(~blank).select(*keep, F.try_parse_json(F.col("line")).alias("_doc"))
+    fields = docs.select(*keep, F.col("_doc").isNull().alias("_not_json"),
+                         F.schema_of_variant("_doc").alias("_doc_kind"),
+                         *[F.try_variant_get("_doc", f"$.{n}", "variant").alias(f"_f_{n}") for n in names])
+    kinds = fields.select(*keep, "_not_json", "_doc_kind", *[f"_f_{n}" for n in names],
+                          *[F.schema_of_variant(f"_f_{n}").alias(f"_k_{n}") for n in names])
+    checked = []
+    for name, spark_type, rule in FEED_FIELDS:
+        value, bad = _typed(F.col(f"_f_{name}"), F.col(f"_k_{name}"), spark_type, rule)
+        checked += [value.alias(name), bad.alias(f"_bad_{name}")]
+    typed = kinds.select(*keep, "_not_json",
+                         F.coalesce(F.col("_doc_kind").startswith("OBJECT"), F.lit(False)).alias("_object"),
+                         *checked)
+    flagged = typed.select(*keep, "_not_json", "_object", *names, F.array_compact(F.array(
+        *[F.when(F.col(f"_bad_{n}"), F.lit(n)) for n in names])).alias("_wrong"))
+    problem = (F.when(F.col("_not_json"), F.lit("not json")).when(~F.col("_object"), F.lit("not an object"))
+               .when(F.size("_wrong") > 0, F.concat(F.lit("wrong type: "), F.array_join("_wrong", ","))))
+    out = flagged.select(*keep, problem.alias("problem"), *names)
+    first = Window.partitionBy("line").orderBy("file_name", "line_no")
+    return out.select(*keep, F.col("problem").isNull().alias("good"), "problem", *names,
+                      (F.row_number().over(first) == 1).alias("first_copy"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -89,9 +95,7 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def feed_records(parsed: DataFrame) -> DataFrame:
     """Good records, identical line texts kept once at their first (file_name, line_no)."""
-    good = parsed.where(F.col("good"))
-    first = Window.partitionBy("line").orderBy("file_name", "line_no")
-    once = good.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+    once = parsed.where(F.col("good") & F.col("first_copy"))
     return once.select(*[name for name, _, _ in FEED_FIELDS],
                        F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"))
 
