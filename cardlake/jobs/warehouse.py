@@ -141,3 +141,18 @@ def apply_customer_edits(spark: SparkSession, tables_dir: str, out: str | None =
 
 def duplicate_customer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.duplicate_customer_records(Tables(spark, tables_dir).cust_raw)
+
+
+LOAN_RECORDS_SCHEMA = ("array<struct<Application_ID: string, Gender: string, Married: string, Dependents: string, "
+                       "Education: string, Self_Employed: string, Credit_History: bigint, Property_Area: string, "
+                       "Income: string, Application_Status: string>>")
+
+
+def load_loans_from_api(spark: SparkSession, url: str, target: str, fetcher=None) -> DataFrame | None:
+    """Fetch the loan API once and replace the loans table only when the response status is 200."""
+    from cardlake.sources.http import fetch_urls, urllib_fetch
+
+    fetched = fetch_urls(spark.createDataFrame([(url,)], "url string"), fetcher or urllib_fetch).cache()
+    status = fetched.select("status").first()[0]
+    records = fetched.select(F.explode(F.from_json("body", LOAN_RECORDS_SCHEMA)).alias("r")).select("r.*")
+    return load_loans_table(spark, records, status if status is not None else -1, target)

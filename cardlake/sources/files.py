@@ -17,7 +17,16 @@ from pyspark.sql import types as T
 
 # CSV options that keep values exactly: quotes doubled inside quoted fields,
 # no white-space trimming on write, empty strings quoted so they differ from nulls.
-CSV_EXACT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_EXACT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+             "emptyValue": '""'}
+# Read-side stand-in for a quoted empty field (a private-use code point), turned back into "" after parsing,
+# so that an empty string and a null (an unquoted empty field) stay different.
+EMPTY_FIELD = "\ue000"
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(*[F.when(F.col(f.name) == EMPTY_FIELD, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
@@ -35,26 +44,28 @@ def read_json_array(spark: SparkSession, path: str, schema: str | T.StructType |
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None, header: bool = True,
              multi_line: bool = False) -> DataFrame:
     """UTF-8 CSV with a header row and doubled quotes; typed by ``schema`` or left as text."""
-    reader = spark.read.options(header=str(header).lower(), escape='"', multiLine=str(multi_line).lower())
+    reader = spark.read.options(header=str(header).lower(), escape='"', multiLine=str(multi_line).lower(),
+                                emptyValue=EMPTY_FIELD)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return _restore_empty(reader.csv(path))
 
 
 def read_csv_dialect(spark: SparkSession, path: str, sep: str, quote: str, schema=None, header: bool = True
                      ) -> DataFrame:
     """CSV in a caller's dialect; inside quoted fields the quote character is doubled."""
-    reader = spark.read.options(header=str(header).lower(), sep=sep, quote=quote, escape=quote)
+    reader = spark.read.options(header=str(header).lower(), sep=sep, quote=quote, escape=quote,
+                                emptyValue=EMPTY_FIELD)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return _restore_empty(reader.csv(path))
 
 
 def read_csv_named(spark: SparkSession, path: str, schema: str | T.StructType, sep: str = ",", quote: str = '"'
                    ) -> DataFrame:
     """Discard the header line and name (and type) the columns by position from ``schema``."""
-    return (spark.read.options(header="true", enforceSchema="true", sep=sep, quote=quote, escape=quote)
-            .schema(schema).csv(path))
+    return _restore_empty(spark.read.options(header="true", enforceSchema="true", sep=sep, quote=quote, escape=quote,
+                                             emptyValue=EMPTY_FIELD).schema(schema).csv(path))
 
 
 def read_lines(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
@@ -98,7 +109,7 @@ def write_csv_dialect(df: DataFrame, path: str, sep: str, quote: str, header_nam
                       mode: str = "overwrite") -> None:
     """Delimited text in a caller's dialect; ``header_names`` renames the header row only."""
     out = df.toDF(*header_names) if header_names else df
-    out.write.mode(mode).options(header="true", sep=sep, quote=quote, escape=quote,
+    out.write.mode(mode).options(header="true", sep=sep, quote=quote, escape=quote, emptyValue=quote * 2,
                                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
 
 
