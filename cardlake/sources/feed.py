@@ -53,7 +53,7 @@ def _typed(field: Column, kind: Column, spark_type: str, rule: str) -> tuple[Col
     return F.when(~absent, value), bad
 
 
-def parse_feed_lines(lines: DataFrame) -> DataFrame:
+def parse_feed_lines(lines: DataFrame, mark_first_copy: bool = True) -> DataFrame:
     """Classify and parse landed lines (``file_name, line_no, line``).
 
     Returns every non-blank line with ``good`` (a JSON object whose fields all
@@ -83,9 +83,11 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     problem = (F.when(F.col("_not_json"), F.lit("not json")).when(~F.col("_object"), F.lit("not an object"))
                .when(F.size("_wrong") > 0, F.concat(F.lit("wrong type: "), F.array_join("_wrong", ","))))
     out = flagged.select(*keep, problem.alias("problem"), *names)
+    good = F.col("problem").isNull().alias("good")
+    if not mark_first_copy:
+        return out.select(*keep, good, "problem", *names)
     first = Window.partitionBy("line").orderBy("file_name", "line_no")
-    return out.select(*keep, F.col("problem").isNull().alias("good"), "problem", *names,
-                      (F.row_number().over(first) == 1).alias("first_copy"))
+    return out.select(*keep, good, "problem", *names, (F.row_number().over(first) == 1).alias("first_copy"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

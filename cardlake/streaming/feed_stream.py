@@ -138,7 +138,7 @@ def daily_window_counts(lines: DataFrame, lateness: str = "3 days") -> DataFrame
     whose day window has already closed is not counted. The aggregate is the
     only stateful operator, so the stream can run in update mode.
     """
-    records = parse_feed_lines(lines).where(F.col("good"))
+    records = parse_feed_lines(lines, mark_first_copy=False).where(F.col("good"))
     timed = records.select(real_date("YEAR", "MONTH", "DAY").cast("timestamp").alias("event_time")).where(
         F.col("event_time").isNotNull())
     return (timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 day"))
