@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.plans import cleaning
 from cardlake.plans import feed as feed_plans
@@ -43,6 +44,6 @@ def append_mapped_transactions(spark: SparkSession, tables_dir: str, out: str |
     t = Tables(spark, tables_dir)
     files.write_table(cleaning.clean_transactions(t.card_txn_raw), target)
     records, _ = feed_plans.ingest_card_feed(t.card_feed_lines)
-    (feed_plans.feed_transactions(records).write.mode("append")
-     .option("maxRecordsPerFile", batch_rows).parquet(target))
+    files.append_mapped(records.where(F.col("TRANSACTION_ID").isNotNull()), target, feed_plans.feed_to_transaction(),
+                        batch_rows)
     return files.read_table(spark, target)

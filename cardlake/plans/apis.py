@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.functions.json import json_integer, json_number
 from cardlake.session import spread
 
 CHARACTER_PAGE_SCHEMA = (
     "info struct<count: bigint, pages: bigint, next: string, prev: string>, "
     "results array<struct<id: bigint, name: string, status: string, species: string, type: string, "
     "gender: string, origin: struct<name: string>, episode: array<string>>>")
-NUMERIC_KINDS = ("BIGINT", "DOUBLE", "FLOAT")
 
 
 def successful_pages(pages: DataFrame, id_col: str) -> DataFrame:
@@ -61,10 +61,6 @@ def episode_count_range(char_pages: DataFrame, species: str = "Human", status: s
         F.coalesce("_hi", F.lit(0)).cast("int").alias("max_episodes"))
 
 
-def _kind(v, path: str):
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
 def read_counted_api(vitals_pages: DataFrame) -> DataFrame:
     """Vitals records from pages 1 to ``total_pages`` of each source (read from its page 1).
 
@@ -81,15 +77,12 @@ def read_counted_api(vitals_pages: DataFrame) -> DataFrame:
                            F.explode(F.try_variant_get("doc", "$.data", "array<variant>")).alias("e"))
     e = F.col("e")
     objects = elements.where(F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
-    temp_kind = _kind(e, "$.vitals.bodyTemperature")
-    is_number = temp_kind.isin(*NUMERIC_KINDS) | temp_kind.startswith("DECIMAL")
     return objects.select(
         "source_id", "page",
         F.try_variant_get(e, "$.id", "bigint").alias("record_id"),
         F.try_variant_get(e, "$.doctor.name", "string").alias("doctor_name"),
-        F.when(_kind(e, "$.diagnosis.id") == "BIGINT",
-               F.try_variant_get(e, "$.diagnosis.id", "bigint")).alias("diagnosis_id"),
-        F.when(is_number, F.try_variant_get(e, "$.vitals.bodyTemperature", "double")).alias("body_temperature"),
+        json_integer(e, "$.diagnosis.id").alias("diagnosis_id"),
+        json_number(e, "$.vitals.bodyTemperature").alias("body_temperature"),
         F.try_variant_get(e, "$.vitals.pulse", "bigint").alias("pulse"))
 
 

@@ -40,8 +40,17 @@ def late_feed_records(records: DataFrame, min_days: int = 2) -> DataFrame:
     return out.where(F.col("record_day").isNotNull() & (F.col("days_late") >= min_days))
 
 
+def feed_to_transaction() -> dict:
+    """How a typed feed record maps onto the seven transaction columns."""
+    return {
+        "TRANSACTION_ID": "TRANSACTION_ID", "CUST_CC_NO": "CREDIT_CARD_NO", "TIMEID": day_key("YEAR", "MONTH", "DAY"),
+        "CUST_SSN": "CUST_SSN", "BRANCH_CODE": "BRANCH_CODE", "TRANSACTION_TYPE": "TRANSACTION_TYPE",
+        "TRANSACTION_VALUE": "TRANSACTION_VALUE",
+    }
+
+
 def feed_transactions(records: DataFrame) -> DataFrame:
     """Feed records with an id mapped onto the seven transaction columns."""
     return records.where(F.col("TRANSACTION_ID").isNotNull()).select(
-        "TRANSACTION_ID", F.col("CREDIT_CARD_NO").alias("CUST_CC_NO"), day_key("YEAR", "MONTH", "DAY").alias("TIMEID"),
-        "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE").select(*TRANSACTION_COLUMNS)
+        *[(F.col(src) if isinstance(src, str) else src).alias(dst) for dst, src in feed_to_transaction().items()]
+    ).select(*TRANSACTION_COLUMNS)

@@ -160,3 +160,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def append_mapped(df: DataFrame, target: str, mapping: dict[str, object], batch_rows: int = 1_000_000) -> None:
+    """Append every row of ``df`` to the Parquet table at ``target``, mapping source fields to target columns.
+
+    ``mapping`` gives each target column a source column name or a Column
+    expression; rows are written in files of at most ``batch_rows`` rows.
+    """
+    cols = [(F.col(src) if isinstance(src, str) else src).alias(dst) for dst, src in mapping.items()]
+    df.select(*cols).write.mode("append").option("maxRecordsPerFile", batch_rows).parquet(target)

@@ -159,3 +159,21 @@ def test_http_sources_with_a_saved_page_fetcher(spark):
         raise OSError("no route")
     failed = fetch_urls(spark.createDataFrame([("http://x.invalid",)], "url string"), broken).first()
     assert failed.status is None and "no route" in failed.error
+
+
+def test_ensure_tables_is_idempotent_and_applies_defaults(spark):
+    from cardlake.sources.catalog import ensure_tables
+
+    location = tempfile.mkdtemp(prefix="cardlake-warehouse-")
+    names = ensure_tables(spark, "cardlake_test_wh", location)
+    assert ensure_tables(spark, "cardlake_test_wh", location) == names
+    spark.sql("INSERT INTO cardlake_test_wh.branch (BRANCH_CODE, BRANCH_NAME) VALUES (1, 'Main')")
+    assert spark.table("cardlake_test_wh.branch").first().BRANCH_ZIP == "999999"
+
+
+def test_keep_numeric_skips_quoted_and_malformed(spark):
+    from cardlake.functions.json import keep_numeric
+
+    # Made-up records: a number, a quoted number, a boolean, a malformed body.
+    df = spark.createDataFrame([('{"t": 98.6}',), ('{"t": "98.6"}',), ('{"t": true}',), ("{oops",)], "body string")
+    assert [r.value for r in keep_numeric(df, "body", "$.t").collect()] == [98.6]
