@@ -5,21 +5,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from cardlake.plans import cleaning
 from cardlake.plans import feed as feed_plans
-from cardlake.session import run_dir
+from cardlake.session import run_dir, spread
 from cardlake.sources import files
+from cardlake.sources.feed import feed_records, parse_feed_lines, quarantine
 from cardlake.tables import Tables
 
 
 def ingest_card_feed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the quarantine of bad lines and the typed records; return the records as written."""
     out = out or run_dir(spark, "card_feed")
-    records, bad = feed_plans.ingest_card_feed(Tables(spark, tables_dir).card_feed_lines)
-    files.write_table(bad, os.path.join(out, "quarantine"))
-    files.write_table(records, os.path.join(out, "records"))
+    parsed = parse_feed_lines(spread(Tables(spark, tables_dir).card_feed_lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    files.write_table(quarantine(parsed), os.path.join(out, "quarantine"))
+    files.write_table(feed_records(parsed), os.path.join(out, "records"))
+    parsed.unpersist()
     return files.read_table(spark, os.path.join(out, "records"))
 
 
