@@ -127,3 +127,18 @@ def number_transactions(spark: SparkSession, tables_dir: str, skip: int = 0) ->
 def branch_zip_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return banking.branch_zip_defaults(Tables(spark, tables_dir).branch_raw)
 
+
+
+def monthly_spend_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return banking.monthly_spend_change(clean_transactions(t.card_txn_raw), clean_customers(t.cust_raw))
+
+
+def refund_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return banking.refund_summary(clean_transactions(Tables(spark, tables_dir).card_txn_raw))
+
+
+def large_transactions(spark: SparkSession, tables_dir: str, threshold: float = 1000.0) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return banking.large_transactions(clean_transactions(t.card_txn_raw.where(F.col("TRANSACTION_VALUE") > threshold)),
+                                      clean_customers(t.cust_raw), threshold)

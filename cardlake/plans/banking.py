@@ -235,6 +235,43 @@ def branch_zip_defaults(branches: DataFrame, default: str = "999999") -> DataFra
 
 
 
+def monthly_spend_change(txn: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer and active month: the month's spend, the previous active month's, and the change.
+
+    Transactions are summed per (SSN, month) first, so the window per SSN only
+    sees one row per active month, however many transactions a card holder has.
+    """
+    monthly = _per_customer_month(txn).join(customers.select("SSN"), "SSN")
+    total = F.coalesce(F.col("_v"), F.lit(0).cast(CENTS))
+    w = Window.partitionBy("SSN").orderBy("month")
+    out = monthly.select("SSN", "month", total.alias("total"))
+    return out.select("SSN", "month", "total", F.lag("month").over(w).alias("previous_month"),
+                      F.lag("total").over(w).alias("previous_total")).withColumn(
+        "change", (F.col("total") - F.col("previous_total")).cast(CENTS))
+
+
+def refund_summary(txn: DataFrame) -> DataFrame:
+    """Per SSN with at least one refund (negative value): refund count, refunded amount, share of spend."""
+    refund = F.col("TRANSACTION_VALUE") < 0
+    spend = F.col("TRANSACTION_VALUE") > 0
+    per_ssn = txn.where(F.col("CUST_SSN").isNotNull()).groupBy("CUST_SSN").agg(
+        F.count_if(refund).alias("refunds"),
+        (-sum_cents(F.when(refund, F.col("TRANSACTION_VALUE")))).cast(CENTS).alias("refund_total"),
+        sum_cents(F.when(spend, F.col("TRANSACTION_VALUE"))).alias("_spend"),
+        F.max(F.when(refund, F.col("TIMEID"))).alias("last_refund_day"))
+    return per_ssn.where(F.col("refunds") > 0).select(
+        "CUST_SSN", "refunds", "refund_total", "last_refund_day",
+        (F.col("refund_total") / F.col("_spend")).cast("double").alias("share_of_spend"))
+
+
+def large_transactions(txn: DataFrame, customers: DataFrame, threshold: float = 1000.0) -> DataFrame:
+    """Transactions above ``threshold`` dollars with the customer's full name (null when unknown)."""
+    large = txn.where(F.col("TRANSACTION_VALUE") > threshold)
+    names = customers.select(F.col("SSN").alias("CUST_SSN"), full_name("FIRST_NAME", "LAST_NAME").alias("full_name"))
+    return large.join(names, "CUST_SSN", "left").select(
+        "TRANSACTION_ID", "CUST_SSN", "full_name", "TIMEID", "TRANSACTION_VALUE")
+
+
 # Reference SQL (DuckDB) stating what each report returns; tests compare the Spark plans with it.
 _CTES = f"""WITH clean_customers AS ({cleaning.CLEAN_CUSTOMERS_SQL}),
 clean_transactions AS ({cleaning.CLEAN_TRANSACTIONS_SQL})"""
@@ -326,3 +363,21 @@ SELECT BRANCH_CODE, CASE WHEN BRANCH_ZIP IS NULL THEN '999999'
        ELSE lpad(CAST(BRANCH_ZIP AS VARCHAR), 5, '0') END AS BRANCH_ZIP FROM branch_raw"""
 CLEAN_TRANSACTIONS_QUERY_SQL = cleaning.CLEAN_TRANSACTIONS_SQL
 CLEAN_BRANCHES_QUERY_SQL = cleaning.CLEAN_BRANCHES_SQL
+MONTHLY_SPEND_CHANGE_SQL = f"""{_CTES},
+m AS (SELECT c.SSN, substr(t.TIMEID, 1, 6) AS month,
+             coalesce(CAST(sum(CAST(t.TRANSACTION_VALUE AS DECIMAL(18,2))) AS DECIMAL(18,2)), 0)::DECIMAL(18,2) AS total
+      FROM clean_transactions t JOIN clean_customers c ON c.SSN = t.CUST_SSN GROUP BY 1, 2)
+SELECT SSN, month, total, lag(month) OVER w AS previous_month, lag(total) OVER w AS previous_total,
+       CAST(total - lag(total) OVER w AS DECIMAL(18,2)) AS change
+FROM m WINDOW w AS (PARTITION BY SSN ORDER BY month)"""
+REFUND_SUMMARY_SQL = f"""{_CTES},
+r AS (SELECT CUST_SSN, count(*) FILTER (WHERE TRANSACTION_VALUE < 0) AS refunds,
+             CAST(-sum(CAST(TRANSACTION_VALUE AS DECIMAL(18,2))) FILTER (WHERE TRANSACTION_VALUE < 0) AS DECIMAL(18,2)) AS refund_total,
+             sum(CAST(TRANSACTION_VALUE AS DECIMAL(18,2))) FILTER (WHERE TRANSACTION_VALUE > 0) AS spend,
+             max(TIMEID) FILTER (WHERE TRANSACTION_VALUE < 0) AS last_refund_day
+      FROM clean_transactions WHERE CUST_SSN IS NOT NULL GROUP BY 1)
+SELECT CUST_SSN, refunds, refund_total, last_refund_day, CAST(refund_total / spend AS DOUBLE) AS share_of_spend
+FROM r WHERE refunds > 0"""
+LARGE_TRANSACTIONS_SQL = f"""{_CTES}
+SELECT t.TRANSACTION_ID, t.CUST_SSN, c.FIRST_NAME || ' ' || c.LAST_NAME AS full_name, t.TIMEID, t.TRANSACTION_VALUE
+FROM clean_transactions t LEFT JOIN clean_customers c ON c.SSN = t.CUST_SSN WHERE t.TRANSACTION_VALUE > 1000"""

@@ -63,6 +63,9 @@ PAIRS = {
     "volume_histogram": (reports.volume_histogram, p.VOLUME_HISTOGRAM_SQL),
     "volume_cumulative_histogram": (reports.volume_cumulative_histogram, p.VOLUME_CUMULATIVE_HISTOGRAM_SQL),
     "monthly_sales_series": (reports.monthly_sales_series, p.MONTHLY_SALES_SERIES_SQL),
+    "monthly_spend_change": (banking.monthly_spend_change, b.MONTHLY_SPEND_CHANGE_SQL),
+    "refund_summary": (banking.refund_summary, b.REFUND_SUMMARY_SQL),
+    "large_transactions": (banking.large_transactions, b.LARGE_TRANSACTIONS_SQL),
 }
 
 
