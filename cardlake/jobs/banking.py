@@ -11,15 +11,16 @@ from cardlake.plans.cleaning import clean_customers, clean_transactions, month_p
 from cardlake.tables import Tables
 
 
-def _month_transactions(t: Tables, year, month) -> DataFrame:
+def _month_transactions(t: Tables, year, month, keep: list[str] | None = None) -> DataFrame:
     year = int(check_param(year, YEAR4, "year"))
     month = int(check_param(month, MONTH2, "month"))
-    return clean_transactions(t.card_txn_raw.where(month_prefilter(year, month)))
+    return clean_transactions(t.card_txn_raw.where(month_prefilter(year, month)), keep)
 
 
 def top_customers_by_spend(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return banking.top_customers_by_spend(clean_transactions(t.card_txn_raw), clean_customers(t.cust_raw), k)
+    txn = clean_transactions(t.card_txn_raw, ["CUST_SSN", "TRANSACTION_VALUE"])
+    return banking.top_customers_by_spend(txn, clean_customers(t.cust_raw), k)
 
 
 def transactions_by_zip_month(spark: SparkSession, tables_dir: str, zip_code: str = "10001", year="2018",
@@ -38,7 +39,8 @@ def customer_details(spark: SparkSession, tables_dir: str, ssn="100000007") -> D
 
 def monthly_bills(spark: SparkSession, tables_dir: str, year="2018", month="03") -> DataFrame:
     t = Tables(spark, tables_dir)
-    return banking.monthly_bills(_month_transactions(t, year, month), clean_customers(t.cust_raw), year, month)
+    txn = _month_transactions(t, year, month, ["CUST_SSN", "TIMEID", "TRANSACTION_VALUE"])
+    return banking.monthly_bills(txn, clean_customers(t.cust_raw), year, month)
 
 
 def transactions_between(spark: SparkSession, tables_dir: str, ssn="100000007", start="20180301",
@@ -50,7 +52,8 @@ def transactions_between(spark: SparkSession, tables_dir: str, ssn="100000007",
 
 
 def transaction_counts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return banking.transaction_counts_by_type(clean_transactions(Tables(spark, tables_dir).card_txn_raw))
+    return banking.transaction_counts_by_type(clean_transactions(Tables(spark, tables_dir).card_txn_raw,
+                                                                 ["TRANSACTION_TYPE"]))
 
 
 def top_states_by_customers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -59,12 +62,14 @@ def top_states_by_customers(spark: SparkSession, tables_dir: str, k: int = 10) -
 
 def branch_transaction_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return banking.branch_transaction_totals(clean_transactions(t.card_txn_raw), t.branch_raw)
+    txn = clean_transactions(t.card_txn_raw, ["BRANCH_CODE", "TRANSACTION_VALUE"])
+    return banking.branch_transaction_totals(txn, t.branch_raw)
 
 
 def transactions_with_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return banking.transactions_with_branch(clean_transactions(t.card_txn_raw), t.branch_raw)
+    txn = clean_transactions(t.card_txn_raw, ["BRANCH_CODE", "TIMEID", "TRANSACTION_VALUE"])
+    return banking.transactions_with_branch(txn, t.branch_raw)
 
 
 def reindex_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +79,8 @@ def reindex_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_transaction_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return banking.find_transaction_orphans(clean_transactions(t.card_txn_raw), clean_customers(t.cust_raw),
-                                            t.branch_raw)
+    txn = clean_transactions(t.card_txn_raw, ["CUST_SSN", "BRANCH_CODE"])
+    return banking.find_transaction_orphans(txn, clean_customers(t.cust_raw), t.branch_raw)
 
 
 def customers_without_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,43 +90,51 @@ def customers_without_transactions(spark: SparkSession, tables_dir: str) -> Data
 
 def cards_not_on_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return banking.cards_not_on_file(clean_transactions(t.card_txn_raw), clean_customers(t.cust_raw))
+    txn = clean_transactions(t.card_txn_raw, ["CUST_SSN", "CUST_CC_NO"])
+    return banking.cards_not_on_file(txn, clean_customers(t.cust_raw))
 
 
 def branch_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return banking.branch_monthly_revenue(clean_transactions(t.card_txn_raw), t.branch_raw)
+    txn = clean_transactions(t.card_txn_raw, ["BRANCH_CODE", "TIMEID", "TRANSACTION_VALUE"])
+    return banking.branch_monthly_revenue(txn, t.branch_raw)
 
 
 def spend_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return banking.spend_by_state_month(clean_transactions(t.card_txn_raw), clean_customers(t.cust_raw))
+    txn = clean_transactions(t.card_txn_raw, ["CUST_SSN", "TIMEID", "TRANSACTION_VALUE"])
+    return banking.spend_by_state_month(txn, clean_customers(t.cust_raw))
 
 
 def customer_monthly_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return banking.customer_monthly_statements(clean_transactions(t.card_txn_raw), clean_customers(t.cust_raw))
+    txn = clean_transactions(t.card_txn_raw, ["CUST_SSN", "TIMEID", "TRANSACTION_VALUE"])
+    return banking.customer_monthly_statements(txn, clean_customers(t.cust_raw))
 
 
 def customer_spend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return banking.customer_spend_profile(clean_transactions(Tables(spark, tables_dir).card_txn_raw))
+    return banking.customer_spend_profile(clean_transactions(
+        Tables(spark, tables_dir).card_txn_raw, ["CUST_SSN", "TIMEID", "TRANSACTION_TYPE", "CUST_CC_NO", "TRANSACTION_VALUE"]))
 
 
 def type_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return banking.type_share_by_state(clean_transactions(t.card_txn_raw), clean_customers(t.cust_raw))
+    txn = clean_transactions(t.card_txn_raw, ["CUST_SSN", "TRANSACTION_TYPE"])
+    return banking.type_share_by_state(txn, clean_customers(t.cust_raw))
 
 
 def approx_distinct_cards_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return banking.approx_distinct_cards_by_branch(clean_transactions(Tables(spark, tables_dir).card_txn_raw))
+    return banking.approx_distinct_cards_by_branch(clean_transactions(Tables(spark, tables_dir).card_txn_raw,
+                                                                      ["BRANCH_CODE", "CUST_CC_NO"]))
 
 
 def approx_value_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return banking.approx_value_quantiles_by_type(clean_transactions(Tables(spark, tables_dir).card_txn_raw))
+    return banking.approx_value_quantiles_by_type(clean_transactions(Tables(spark, tables_dir).card_txn_raw,
+                                                                     ["TRANSACTION_TYPE", "TRANSACTION_VALUE"]))
 
 
 def number_transactions(spark: SparkSession, tables_dir: str, skip: int = 0) -> DataFrame:
-    return banking.number_transactions(clean_transactions(Tables(spark, tables_dir).card_txn_raw), skip)
+    return banking.number_transactions(clean_transactions(Tables(spark, tables_dir).card_txn_raw, ["TIMEID"]), skip)
 
 
 def branch_zip_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,11 +144,13 @@ def branch_zip_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_spend_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return banking.monthly_spend_change(clean_transactions(t.card_txn_raw), clean_customers(t.cust_raw))
+    txn = clean_transactions(t.card_txn_raw, ["CUST_SSN", "TIMEID", "TRANSACTION_VALUE"])
+    return banking.monthly_spend_change(txn, clean_customers(t.cust_raw))
 
 
 def refund_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return banking.refund_summary(clean_transactions(Tables(spark, tables_dir).card_txn_raw))
+    return banking.refund_summary(clean_transactions(Tables(spark, tables_dir).card_txn_raw,
+                                                     ["CUST_SSN", "TIMEID", "TRANSACTION_VALUE"]))
 
 
 def large_transactions(spark: SparkSession, tables_dir: str, threshold: float = 1000.0) -> DataFrame:

@@ -71,13 +71,19 @@ def transaction_layout(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The seven-column transaction table, one row per ``TRANSACTION_ID``.
 
     Re-sent rows are exact copies, so a keyless ``distinct`` removes them with a
-    hash aggregate (partial aggregation map-side) instead of a sort.
+    hash aggregate (partial aggregation map-side) instead of a sort. With
+    ``keep``, only TRANSACTION_ID and those columns are kept before the
+    ``distinct``: copies agree on every column, so the rows are the same, and
+    Parquet reads and the shuffle carries only what a report uses.
     """
-    return transaction_layout(raw).distinct()
+    rows = transaction_layout(raw)
+    if keep is not None:
+        rows = rows.select("TRANSACTION_ID", *[c for c in keep if c != "TRANSACTION_ID"])
+    return rows.distinct()
 
 
 def month_prefilter(year: int, month: int):
