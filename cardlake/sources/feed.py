@@ -53,7 +53,7 @@ def _typed(field: Column, kind: Column, spark_type: str, rule: str) -> tuple[Col
     return F.when(~absent, value), bad
 
 
-def parse_feed_lines(lines: DataFrame, mark_first_copy: bool = True) -> DataFrame:
+def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse landed lines (``file_name, line_no, line``).
 
     Returns every non-blank line with ``good`` (a JSON object whose fields all
@@ -83,21 +83,29 @@ def parse_feed_lines(lines: DataFrame, mark_first_copy: bool = True) -> DataFram
     problem = (F.when(F.col("_not_json"), F.lit("not json")).when(~F.col("_object"), F.lit("not an object"))
                .when(F.size("_wrong") > 0, F.concat(F.lit("wrong type: "), F.array_join("_wrong", ","))))
     out = flagged.select(*keep, problem.alias("problem"), *names)
-    good = F.col("problem").isNull().alias("good")
-    if not mark_first_copy:
-        return out.select(*keep, good, "problem", *names)
-    first = Window.partitionBy("line").orderBy("file_name", "line_no")
-    return out.select(*keep, good, "problem", *names, (F.row_number().over(first) == 1).alias("first_copy"))
+    return out.select(*keep, F.col("problem").isNull().alias("good"), "problem", *names)
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """Bad lines with their file, line number, text and problem."""
+    """Bad lines with their file, line number, text and problem.
+
+    When both the quarantine and the records are needed, persist ``parsed`` first
+    so the lines are parsed once.
+    """
     return parsed.where(~F.col("good")).select("file_name", "line_no", "line", "problem")
 
 
 def feed_records(parsed: DataFrame) -> DataFrame:
-    """Good records, identical line texts kept once at their first (file_name, line_no)."""
-    once = parsed.where(F.col("good") & F.col("first_copy"))
+    """Good records, identical line texts kept once at their first (file_name, line_no).
+
+    The rank filter sits directly on the window, so Spark keeps only the first
+    copy of each line per partition before the shuffle (a partial window group
+    limit): a line repeated on a third of all rows still sends one row per
+    partition. The ``good`` filter stays above the window, so parsing is not
+    pulled back below an earlier repartition.
+    """
+    first = Window.partitionBy("line").orderBy("file_name", "line_no")
+    once = parsed.withColumn("_copy", F.row_number().over(first)).where((F.col("_copy") == 1) & F.col("good"))
     return once.select(*[name for name, _, _ in FEED_FIELDS],
                        F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"))
 

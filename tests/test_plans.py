@@ -51,3 +51,23 @@ def test_dedupe_is_a_hash_aggregate_and_top_k_has_no_global_sort(spark):
 ])
 def test_reports_stay_in_the_jvm(spark, job):
     assert not PYTHON_NODES.search(plan_of(job(spark, tables("sf0.01"))))
+
+
+def test_copies_are_limited_before_the_shuffle(spark):
+    # One made-up line repeated on a third of all rows must reach the shuffle once per partition.
+    hot = '{"TRANSACTION_ID": 1, "YEAR": 2018, "MONTH": 1, "DAY": 1}'
+    rows = [(f"landing/2018-01-0{1 + i % 5}/f{i % 7}.json", i, hot if i % 3 == 0 else f'{{"TRANSACTION_ID": {i + 10}}}')
+            for i in range(900)]
+    from cardlake.plans.feed import ingest_card_feed
+
+    records, _ = ingest_card_feed(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    plan = plan_of(records)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    kept = records.where("TRANSACTION_ID = 1").collect()
+    assert len(kept) == 1 and (kept[0].source_file, kept[0].source_line) == ("landing/2018-01-01/f0.json", 0)
+    assert records.count() == 1 + 600
+
+
+def test_customer_versions_are_limited_before_the_shuffle(spark):
+    plan = plan_of(banking.top_states_by_customers(spark, tables("sf0.01")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
