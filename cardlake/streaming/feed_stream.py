@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.text import CENTS, month_key, real_date, sum_cents
 from cardlake.plans.feed import feed_transactions
-from cardlake.session import run_dir
+from cardlake.session import broadcast_if_bounded, run_dir
 from cardlake.sources.feed import LINES_SCHEMA, feed_records, first_delivery, parse_feed_lines, quarantine
 
 
@@ -67,10 +67,15 @@ class FeedTableWriter:
             F.lit(None).cast("string").alias("line"), F.lit("no TRANSACTION_ID").alias("problem"))
         _write_batch(quarantine(parsed).unionByName(no_id), self.quarantine, batch_id)
 
-        first = first_delivery(records)
+        delivered = first_delivery(records).cache()
+        first = delivered
         earlier = _earlier_batches(spark, self.table, batch_id)
         if earlier is not None:
-            first = first.join(earlier.select("TRANSACTION_ID"), "TRANSACTION_ID", "left_anti")
+            # A micro-batch is bounded by the files per trigger, so its ids can be broadcast (after a
+            # row-count check) to find the ones already in the table; the table itself is only scanned.
+            batch_ids = broadcast_if_bounded(delivered.select("TRANSACTION_ID"))
+            present = earlier.select("TRANSACTION_ID").join(batch_ids, "TRANSACTION_ID", "left_semi")
+            first = first.join(present, "TRANSACTION_ID", "left_anti")
         new_rows = feed_transactions(first).cache()
         _write_batch(new_rows, self.table, batch_id)
 
@@ -80,8 +85,9 @@ class FeedTableWriter:
                      .agg(F.count(F.lit(1)).alias("_n"), sum_cents("TRANSACTION_VALUE").alias("_v")))
             before = _earlier_batches(spark, self.monthly, batch_id)
             if before is not None:
-                current = latest_per_key(before.join(delta.select("CUST_SSN", "month"), ["CUST_SSN", "month"],
-                                                     "left_semi"), ["CUST_SSN", "month"])
+                touched = broadcast_if_bounded(delta.select("CUST_SSN", "month"))
+                current = latest_per_key(before.join(touched, ["CUST_SSN", "month"], "left_semi"),
+                                         ["CUST_SSN", "month"])
                 delta = delta.join(current, ["CUST_SSN", "month"], "left")
             else:
                 delta = delta.withColumns({"transactions": F.lit(None).cast("bigint"),
@@ -94,6 +100,7 @@ class FeedTableWriter:
                            + F.coalesce("_v", F.lit(0).cast(CENTS))).cast(CENTS).alias("total_value"))
             _write_batch(upsert, self.monthly, batch_id)
         parsed.unpersist()
+        delivered.unpersist()
         new_rows.unpersist()
 
 
