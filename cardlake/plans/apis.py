@@ -110,3 +110,42 @@ def landed_pages(fetches: DataFrame) -> DataFrame:
 
 def failed_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("status") != 200).select("api", "source_id", "page", "status").distinct()
+
+
+# Reference SQL (DuckDB).
+_CHARACTER_RECORDS = """
+WITH ok AS (SELECT DISTINCT crawl_id, page, body FROM char_pages WHERE status = 200),
+stops AS (SELECT crawl_id, min(page) AS last_page FROM ok
+          WHERE coalesce(json_array_length(body, '$.results'), 0) = 0 OR json_extract_string(body, '$.info.next') IS NULL
+          GROUP BY crawl_id),
+pages AS (SELECT ok.* FROM ok LEFT JOIN stops USING (crawl_id)
+          WHERE ok.page >= 1 AND (stops.last_page IS NULL OR ok.page <= stops.last_page)),
+recs AS (SELECT crawl_id, page, unnest(from_json(json_extract(body, '$.results'), '["json"]')) AS r FROM pages)
+SELECT crawl_id, page, CAST(json_extract(r, '$.id') AS BIGINT) AS id, json_extract_string(r, '$.name') AS name,
+       json_extract_string(r, '$.status') AS status, json_extract_string(r, '$.species') AS species,
+       CAST(coalesce(json_array_length(r, '$.episode'), 0) AS INTEGER) AS episode_count
+FROM recs"""
+READ_API_UNTIL_LAST_SQL = _CHARACTER_RECORDS
+EPISODE_COUNT_RANGE_SQL = f"""WITH recs AS ({_CHARACTER_RECORDS}),
+m AS (SELECT crawl_id, min(episode_count) AS lo, max(episode_count) AS hi FROM recs
+      WHERE species = 'Human' AND status = 'Alive' GROUP BY crawl_id)
+SELECT c.crawl_id, CAST(coalesce(m.lo, 0) AS INTEGER) AS min_episodes, CAST(coalesce(m.hi, 0) AS INTEGER) AS max_episodes
+FROM (SELECT DISTINCT crawl_id FROM char_pages) c LEFT JOIN m USING (crawl_id)"""
+READ_COUNTED_API_SQL = """
+WITH ok AS (SELECT DISTINCT source_id, page, body FROM vitals_pages WHERE status = 200 AND json_valid(body)),
+totals AS (SELECT source_id, try_cast(json_extract(body, '$.total_pages') AS BIGINT) AS total FROM ok WHERE page = 1),
+pages AS (SELECT ok.* FROM ok JOIN totals USING (source_id) WHERE ok.page >= 1 AND ok.page <= totals.total),
+elems AS (SELECT source_id, page, unnest(from_json(json_extract(body, '$.data'), '["json"]')) AS e FROM pages)
+SELECT source_id, page, try_cast(json_extract(e, '$.id') AS BIGINT) AS record_id,
+       json_extract_string(e, '$.doctor.name') AS doctor_name,
+       CASE WHEN json_type(e, '$.diagnosis.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(e, '$.diagnosis.id') AS BIGINT) END
+           AS diagnosis_id,
+       CASE WHEN json_type(e, '$.vitals.bodyTemperature') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(e, '$.vitals.bodyTemperature') AS DOUBLE) END AS body_temperature,
+       try_cast(json_extract(e, '$.vitals.pulse') AS BIGINT) AS pulse
+FROM elems WHERE json_type(e) = 'OBJECT'"""
+TEMPERATURE_RANGE_SQL = f"""WITH r AS ({READ_COUNTED_API_SQL})
+SELECT source_id, doctor_name, diagnosis_id, CAST(trunc(min(body_temperature)) AS INTEGER) AS min_temp,
+       CAST(trunc(max(body_temperature)) AS INTEGER) AS max_temp
+FROM r WHERE doctor_name IS NOT NULL AND diagnosis_id IS NOT NULL AND body_temperature IS NOT NULL
+GROUP BY 1, 2, 3"""

@@ -136,3 +136,11 @@ h AS (SELECT 'head' AS part, CAST(row_number() OVER (ORDER BY Application_ID) AS
 t AS (SELECT 'tail' AS part, CAST(row_number() OVER (ORDER BY Application_ID) AS INTEGER) AS position, *
       FROM (SELECT * FROM loans ORDER BY Application_ID DESC LIMIT 5))
 SELECT * FROM h UNION ALL SELECT * FROM t"""
+INCOME_DIAGNOSTICS_SQL = f"""{_LOANS},
+v AS (SELECT Education, Income,
+             coalesce(try_cast(regexp_extract(Income, '^\\s*([+-]?(?:\\d+(?:\\.\\d*)?|\\.\\d+)(?:[eE][+-]?\\d+)?)', 1)
+                               AS DOUBLE), 0) AS n
+      FROM loans WHERE Income IS NOT NULL)
+SELECT Education, min(Income) AS min_income, max(Income) AS max_income, avg(n) AS avg_income,
+       avg(n * 1000) AS avg_scaled
+FROM v GROUP BY ROLLUP (Education)"""

@@ -2,7 +2,8 @@
 
 import pytest
 
-from cardlake.jobs import banking, feed, files, reports, warehouse
+from cardlake.jobs import apis, banking, feed, files, reports, warehouse
+from cardlake.plans import apis as ap
 from cardlake.plans import banking as b
 from cardlake.plans import cleaning as c
 from cardlake.plans import loans as lo
@@ -64,6 +65,11 @@ PAIRS = {
     "volume_cumulative_histogram": (reports.volume_cumulative_histogram, p.VOLUME_CUMULATIVE_HISTOGRAM_SQL),
     "monthly_sales_series": (reports.monthly_sales_series, p.MONTHLY_SALES_SERIES_SQL),
     "monthly_spend_change": (banking.monthly_spend_change, b.MONTHLY_SPEND_CHANGE_SQL),
+    "income_diagnostics": (reports.income_diagnostics, lo.INCOME_DIAGNOSTICS_SQL),
+    "read_api_until_last": (apis.read_api_until_last, ap.READ_API_UNTIL_LAST_SQL),
+    "episode_count_range": (apis.episode_count_range, ap.EPISODE_COUNT_RANGE_SQL),
+    "read_counted_api": (apis.read_counted_api, ap.READ_COUNTED_API_SQL),
+    "temperature_range": (apis.temperature_range, ap.TEMPERATURE_RANGE_SQL),
     "refund_summary": (banking.refund_summary, b.REFUND_SUMMARY_SQL),
     "large_transactions": (banking.large_transactions, b.LARGE_TRANSACTIONS_SQL),
 }
