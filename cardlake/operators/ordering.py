@@ -48,8 +48,10 @@ def number_rows(df: DataFrame, order_by: Sequence, name: str = "row_number", ski
                 partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, 3, ... in a total order, without gaps, in parallel.
 
-    Rows are range-partitioned on the order (balanced by sampling, so one hot
-    key value cannot fill a task), sorted within each range and checkpointed so
+    Rows are range-partitioned on the order (balanced by sampling; ``order_by``
+    should end with a unique tiebreak, which also makes the numbering
+    deterministic, so that a hot leading value is split over several ranges),
+    sorted within each range and checkpointed so
     the ranges stay fixed. Each row's position inside its range comes from
     ``monotonically_increasing_id``; adding the row counts of the earlier ranges
     (one small row per range, broadcast) gives the global number. With
