@@ -28,12 +28,12 @@ WAREHOUSE_TABLES = {
 
 def ensure_tables(spark: SparkSession, database: str, location: str, specs: dict[str, str] | None = None
                   ) -> list[str]:
-    """Create ``database`` and each table of ``specs`` (name to column list) unless it exists.
+    """Create ``database`` at ``location`` and each table of ``specs`` (name to column list) unless it exists.
 
     Returns the qualified table names. Running it again changes nothing.
     """
     specs = specs or WAREHOUSE_TABLES
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     names = []
     for table, columns in specs.items():
         path = os.path.join(location, table)
