@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.text import CENTS, month_key, real_date, sum_cents
+from cardlake.functions.text import CENTS, month_key, sum_cents
 from cardlake.plans.feed import feed_transactions
 from cardlake.session import broadcast_if_bounded, run_dir
 from cardlake.sources.feed import LINES_SCHEMA, feed_records, first_delivery, parse_feed_lines, quarantine
@@ -138,24 +138,35 @@ def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "quarantine"))
 
 
-def daily_window_counts(lines: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Per-day counts of good feed records in event-time windows; records behind the watermark are dropped.
+def daily_window_counts(transactions: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """Per-day transaction counts in event-time windows; transactions behind the watermark are dropped.
 
-    The watermark trails the latest record day seen by ``lateness``; a record
-    whose day window has already closed is not counted. The aggregate is the
-    only stateful operator, so the stream can run in update mode.
+    The event time is the transaction's day key when it is a real calendar
+    date. The watermark trails the latest day seen by ``lateness``; a
+    transaction whose day window has already closed is not counted. The
+    aggregate is the only stateful operator, so the stream runs in update mode.
     """
-    records = parse_feed_lines(lines).where(F.col("good"))
-    timed = records.select(real_date("YEAR", "MONTH", "DAY").cast("timestamp").alias("event_time")).where(
+    day = F.try_to_date(F.col("TIMEID"), "yyyyMMdd")
+    real = F.date_format(day, "yyyyMMdd") == F.col("TIMEID")
+    timed = transactions.select(F.when(real, day).cast("timestamp").alias("event_time")).where(
         F.col("event_time").isNotNull())
     return (timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 day"))
             .agg(F.count(F.lit(1)).alias("transactions")))
 
 
-def run_feed_daily_window_stream(spark: SparkSession, landing: str, out: str, lateness: str = "3 days",
-                                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream daily counts in update mode, upserting changed days; returns the final day table."""
-    windows = daily_window_counts(read_landed_lines(spark, landing, max_files_per_trigger), lateness)
+def run_feed_daily_window_stream(spark: SparkSession, feed_out: str, out: str, lateness: str = "3 days",
+                                 max_files_per_trigger: int = 16) -> DataFrame:
+    """Stream daily counts from the transaction table that ``run_card_feed_stream`` appends to.
+
+    Reading that table (one folder per feed micro-batch) rather than the raw
+    lines means each transaction counts once, from its first delivery. Changed
+    days are upserted per micro-batch; returns the final day table.
+    """
+    table_schema = ("TRANSACTION_ID bigint, CUST_CC_NO string, TIMEID string, CUST_SSN bigint, "
+                    "BRANCH_CODE bigint, TRANSACTION_TYPE string, TRANSACTION_VALUE double")
+    transactions = (spark.readStream.schema(table_schema).option("maxFilesPerTrigger", max_files_per_trigger)
+                    .option("recursiveFileLookup", "true").parquet(os.path.join(feed_out, "transactions")))
+    windows = daily_window_counts(transactions, lateness)
     table = os.path.join(out, "daily_counts")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
