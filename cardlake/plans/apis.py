@@ -149,3 +149,6 @@ SELECT source_id, doctor_name, diagnosis_id, CAST(trunc(min(body_temperature)) A
        CAST(trunc(max(body_temperature)) AS INTEGER) AS max_temp
 FROM r WHERE doctor_name IS NOT NULL AND diagnosis_id IS NOT NULL AND body_temperature IS NOT NULL
 GROUP BY 1, 2, 3"""
+LAND_API_PAGES_SQL = """
+SELECT DISTINCT 'characters' AS api, crawl_id AS source_id, page, status FROM char_pages WHERE status <> 200
+UNION SELECT DISTINCT 'vitals', source_id, page, status FROM vitals_pages WHERE status <> 200"""

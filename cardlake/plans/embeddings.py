@@ -53,3 +53,10 @@ def embedding_matrix_views(embeddings: DataFrame, side: int = 8) -> DataFrame:
         "doubled_total": array_total(array_scalar(m, "mul", 2.0, depth=2), depth=2),
     }
     return embeddings.select("vec_id", *[F.when(ok, expr).alias(name) for name, expr in views.items()])
+
+
+# Reference SQL (DuckDB).
+EMBEDDING_SHAPE_SQL = """
+SELECT vec_id, CAST(coalesce(len(embedding), 0) AS INTEGER) AS length, 1 AS rank, 'float' AS element_type,
+       CAST(coalesce(len(list_filter(embedding, lambda x: x IS NULL)), 0) AS INTEGER) AS null_elements
+FROM embeddings"""

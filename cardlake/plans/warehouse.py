@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardlake.functions.text import parse_instant, strip_ws
 from cardlake.operators.maintenance import check_constraints, latest_edits, set_fields
 from cardlake.operators.relational import fill_nulls, rename_columns
-from cardlake.plans.cleaning import customer_layout, transaction_layout
+from cardlake.plans import cleaning as cleaning_sql
+from cardlake.plans.cleaning import CUSTOMER_COLUMNS, customer_layout, transaction_layout
 
 # Fields a change request may set, and the cleaned column each one sets. The SSN never changes.
 EDITABLE_FIELDS = {
@@ -110,3 +111,40 @@ SELECT SSN, count(*) AS row_count, count(DISTINCT (FIRST_NAME, MIDDLE_NAME, LAST
        STREET_NAME, CUST_CITY, CUST_STATE, CUST_COUNTRY, CUST_ZIP, CUST_PHONE, CUST_EMAIL, LAST_UPDATED)) AS versions,
        timezone('UTC', max(try_cast(LAST_UPDATED AS TIMESTAMPTZ))) AS latest_update
 FROM cust_raw GROUP BY SSN HAVING count(*) > 1"""
+
+
+def _constraint_sql(table: str, source: str, rules: dict) -> str:
+    parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'not_null' AS rule, CAST(NULL AS INTEGER) AS max_length, "
+             f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM ({source})" for c in rules["not_null"]]
+    parts += [f"SELECT '{table}', '{c}', 'max_length', {n}, count(*) FILTER (WHERE length({c}) > {n}) FROM ({source})"
+              for c, n in rules["max_length"].items()]
+    key = rules["key"]
+    parts.append(f"SELECT '{table}', '{key}', 'primary_key', CAST(NULL AS INTEGER), "
+                 f"coalesce(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0) "
+                 f"FROM (SELECT {key} AS k, count(*) AS n FROM ({source}) GROUP BY 1)")
+    return " UNION ALL ".join(parts)
+
+
+_CUSTOMER_ROWS_SQL = cleaning_sql.CUSTOMER_LAYOUT_SQL.replace("$source", "cust_raw")
+_TRANSACTION_ROWS_SQL = cleaning_sql.CLEAN_TRANSACTIONS_SQL.replace("SELECT DISTINCT", "SELECT", 1)
+_BRANCH_ROWS_SQL = ("SELECT BRANCH_CODE, BRANCH_NAME, BRANCH_STREET, BRANCH_CITY, BRANCH_STATE, "
+                    "CAST(BRANCH_ZIP AS VARCHAR) AS BRANCH_ZIP, BRANCH_PHONE, LAST_UPDATED FROM branch_raw")
+CHECK_WAREHOUSE_CONSTRAINTS_SQL = " UNION ALL ".join([
+    _constraint_sql("customer", _CUSTOMER_ROWS_SQL, CUSTOMER_RULES),
+    _constraint_sql("branch", _BRANCH_ROWS_SQL, BRANCH_RULES),
+    _constraint_sql("transaction", _TRANSACTION_ROWS_SQL, TRANSACTION_RULES)])
+
+_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+APPLY_CUSTOMER_EDITS_SQL = f"""WITH clean_customers AS ({cleaning_sql.CLEAN_CUSTOMERS_SQL}),
+valid AS (SELECT DISTINCT EDIT_ID, SSN, FIELD, trim(NEW_VALUE, {_SPACE}) AS value, REQUESTED_AT FROM cust_edits
+          WHERE FIELD IN ({", ".join(f"'{f}'" for f in EDITABLE_FIELDS)}) AND SSN IN (SELECT SSN FROM clean_customers)),
+win AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY SSN, FIELD ORDER BY REQUESTED_AT DESC, EDIT_ID DESC) = 1),
+p AS (SELECT SSN, {", ".join(f"bool_or(FIELD = '{f}') AS h_{c}, max(value) FILTER (WHERE FIELD = '{f}') AS v_{c}"
+                             for f, c in EDITABLE_FIELDS.items())} FROM win GROUP BY SSN)
+SELECT c.SSN, {", ".join(f"CASE WHEN p.h_{c} THEN p.v_{c} ELSE c.{c} END AS {c}" for c in CUSTOMER_COLUMNS[1:])}
+FROM clean_customers c LEFT JOIN p ON p.SSN = c.SSN"""
+LOAD_WAREHOUSE_SQL = """SELECT 'customer' AS table_name, count(*) AS row_count FROM cust_raw
+UNION ALL SELECT 'branch', count(*) FROM branch_raw UNION ALL SELECT 'credit_card', count(*) FROM card_txn_raw"""
+CLEAN_FEEDS_SQL = f"""SELECT 'customer' AS output, count(*) AS row_count FROM ({cleaning_sql.CLEAN_CUSTOMERS_SQL})
+UNION ALL SELECT 'branch', count(*) FROM branch_raw
+UNION ALL SELECT 'transaction', count(*) FROM ({cleaning_sql.CLEAN_TRANSACTIONS_SQL})"""

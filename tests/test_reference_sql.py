@@ -2,7 +2,8 @@
 
 import pytest
 
-from cardlake.jobs import apis, banking, feed, files, reports, warehouse
+from cardlake.jobs import apis, banking, embeddings, feed, files, reports, warehouse
+from cardlake.plans import embeddings as em
 from cardlake.plans import apis as ap
 from cardlake.plans import banking as b
 from cardlake.plans import cleaning as c
@@ -66,6 +67,12 @@ PAIRS = {
     "monthly_sales_series": (reports.monthly_sales_series, p.MONTHLY_SALES_SERIES_SQL),
     "monthly_spend_change": (banking.monthly_spend_change, b.MONTHLY_SPEND_CHANGE_SQL),
     "income_diagnostics": (reports.income_diagnostics, lo.INCOME_DIAGNOSTICS_SQL),
+    "check_warehouse_constraints": (warehouse.check_warehouse_constraints, w.CHECK_WAREHOUSE_CONSTRAINTS_SQL),
+    "apply_customer_edits": (warehouse.apply_customer_edits, w.APPLY_CUSTOMER_EDITS_SQL),
+    "load_warehouse": (warehouse.load_warehouse, w.LOAD_WAREHOUSE_SQL),
+    "clean_feeds": (warehouse.clean_feeds, w.CLEAN_FEEDS_SQL),
+    "embedding_shape": (embeddings.embedding_shape, em.EMBEDDING_SHAPE_SQL),
+    "land_api_pages": (apis.land_api_pages, ap.LAND_API_PAGES_SQL),
     "read_api_until_last": (apis.read_api_until_last, ap.READ_API_UNTIL_LAST_SQL),
     "episode_count_range": (apis.episode_count_range, ap.EPISODE_COUNT_RANGE_SQL),
     "read_counted_api": (apis.read_counted_api, ap.READ_COUNTED_API_SQL),
