@@ -4,6 +4,7 @@ import pytest
 
 from cardlake.jobs import apis, banking, embeddings, feed, files, reports, warehouse
 from cardlake.plans import embeddings as em
+from cardlake.plans import feed as fd
 from cardlake.plans import apis as ap
 from cardlake.plans import banking as b
 from cardlake.plans import cleaning as c
@@ -72,6 +73,9 @@ PAIRS = {
     "load_warehouse": (warehouse.load_warehouse, w.LOAD_WAREHOUSE_SQL),
     "clean_feeds": (warehouse.clean_feeds, w.CLEAN_FEEDS_SQL),
     "embedding_shape": (embeddings.embedding_shape, em.EMBEDDING_SHAPE_SQL),
+    "ingest_card_feed": (feed.ingest_card_feed, fd.INGEST_CARD_FEED_SQL),
+    "late_feed_records": (feed.late_feed_records, fd.LATE_FEED_RECORDS_SQL),
+    "assign_transaction_ids": (feed.assign_transaction_ids, fd.ASSIGN_TRANSACTION_IDS_SQL),
     "land_api_pages": (apis.land_api_pages, ap.LAND_API_PAGES_SQL),
     "read_api_until_last": (apis.read_api_until_last, ap.READ_API_UNTIL_LAST_SQL),
     "episode_count_range": (apis.episode_count_range, ap.EPISODE_COUNT_RANGE_SQL),
