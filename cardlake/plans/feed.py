@@ -9,7 +9,7 @@ from cardlake.functions.text import day_key, real_date
 from cardlake.operators.maintenance import assign_ids
 from cardlake.plans.cleaning import TRANSACTION_COLUMNS
 from cardlake.session import spread
-from cardlake.sources.feed import delivery_day, feed_records, parse_feed_lines, quarantine
+from cardlake.sources.feed import FEED_FIELDS, delivery_day, feed_records, parse_feed_lines, quarantine
 
 
 def ingest_card_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,9 +70,9 @@ _GOOD_VALUE = (f"({_ABSENT.format(f='TRANSACTION_VALUE')} OR {_VALUE_KIND} IN ('
 _LINE_CHECKS = " AND ".join([_GOOD_INT.format(f=f, t=t) for f, t in _INT_FIELDS.items()]
                             + [_GOOD_TEXT.format(f=f) for f in _TEXT_FIELDS] + [_GOOD_VALUE])
 _TYPED_FIELDS = ", ".join(
-    [f"CAST(json_extract(line, '$.{f}') AS {t}) AS {f}" for f, t in _INT_FIELDS.items()]
-    + [f"json_extract_string(line, '$.{f}') AS {f}" for f in _TEXT_FIELDS]
-    + ["CAST(json_extract_string(line, '$.TRANSACTION_VALUE') AS DOUBLE) AS TRANSACTION_VALUE"])
+    f"CAST(json_extract(line, '$.{f}') AS {_INT_FIELDS[f]}) AS {f}" if f in _INT_FIELDS
+    else f"json_extract_string(line, '$.{f}') AS {f}" if f in _TEXT_FIELDS
+    else f"CAST(json_extract_string(line, '$.{f}') AS DOUBLE) AS {f}" for f, _, _ in FEED_FIELDS)
 INGEST_CARD_FEED_SQL = f"""
 WITH lines AS (SELECT * FROM card_feed_lines
                WHERE trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''),
