@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.text import day_key, real_date
 from cardlake.operators.maintenance import assign_ids
-from cardlake.plans.cleaning import TRANSACTION_COLUMNS
+from cardlake.plans.cleaning import CLEAN_TRANSACTIONS_SQL, PAD_SQL, TRANSACTION_COLUMNS
 from cardlake.session import spread
 from cardlake.sources.feed import FEED_FIELDS, delivery_day, feed_records, parse_feed_lines, quarantine
 
@@ -91,3 +91,10 @@ m AS (SELECT coalesce(max(id), 0) AS m FROM (SELECT TRANSACTION_ID AS id FROM ca
                                           UNION ALL SELECT TRANSACTION_ID FROM r))
 SELECT source_file, source_line, CAST(m.m + row_number() OVER (ORDER BY source_file, source_line) AS BIGINT) AS TRANSACTION_ID
 FROM r, m WHERE r.TRANSACTION_ID IS NULL"""
+APPEND_MAPPED_TRANSACTIONS_SQL = f"""WITH r AS ({INGEST_CARD_FEED_SQL})
+SELECT * FROM ({CLEAN_TRANSACTIONS_SQL})
+UNION ALL
+SELECT TRANSACTION_ID, CREDIT_CARD_NO AS CUST_CC_NO,
+       {PAD_SQL.format(c="YEAR", w=4)} || {PAD_SQL.format(c="MONTH", w=2)} || {PAD_SQL.format(c="DAY", w=2)} AS TIMEID,
+       CUST_SSN, BRANCH_CODE, TRANSACTION_TYPE, TRANSACTION_VALUE
+FROM r WHERE TRANSACTION_ID IS NOT NULL"""

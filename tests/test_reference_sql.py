@@ -76,6 +76,7 @@ PAIRS = {
     "ingest_card_feed": (feed.ingest_card_feed, fd.INGEST_CARD_FEED_SQL),
     "late_feed_records": (feed.late_feed_records, fd.LATE_FEED_RECORDS_SQL),
     "assign_transaction_ids": (feed.assign_transaction_ids, fd.ASSIGN_TRANSACTION_IDS_SQL),
+    "append_mapped_transactions": (feed.append_mapped_transactions, fd.APPEND_MAPPED_TRANSACTIONS_SQL),
     "land_api_pages": (apis.land_api_pages, ap.LAND_API_PAGES_SQL),
     "read_api_until_last": (apis.read_api_until_last, ap.READ_API_UNTIL_LAST_SQL),
     "episode_count_range": (apis.episode_count_range, ap.EPISODE_COUNT_RANGE_SQL),

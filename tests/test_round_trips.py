@@ -65,3 +65,33 @@ def test_catalog_parse_is_document_ordered(spark):
     w = Window.partitionBy("doc_id").orderBy("movie_no")
     gaps = numbered.withColumn("_expected", F.row_number().over(w)).where(F.col("_expected") != F.col("movie_no"))
     assert gaps.count() == 0
+
+
+def python_flatten(doc_id, text):
+    """The catalogue rules stated with the standard library's XML parser, one document at a time."""
+    import xml.etree.ElementTree as ET
+
+    root = ET.fromstring(text)
+    rows = []
+    for genre in root.findall("genre"):
+        for decade in genre.findall("decade"):
+            for movie in decade.findall("movie"):
+                fmt = movie.find("format")
+                year = movie.find("year")
+                desc = movie.find("description")
+                rating = movie.find("rating")
+                rows.append((doc_id, len(rows) + 1, genre.get("category"), decade.get("years"), movie.get("title"),
+                             movie.get("favorite"), None if fmt is None else "".join(fmt.itertext()),
+                             None if fmt is None else fmt.get("multiple"),
+                             int(year.text.strip()) if year is not None and year.text and year.text.strip() else None,
+                             None if rating is None else "".join(rating.itertext()),
+                             None if desc is None else "".join(desc.itertext()).strip()))
+    return rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_flatten_matches_a_python_parse_of_every_document(spark, scale):
+    docs = Tables(spark, tables(scale)).movie_docs
+    expected = sorted(row for d in docs.collect() for row in python_flatten(d.doc_id, d.xml))
+    got = sorted(tuple(r) for r in catalog.xml_flatten_movies(spark, tables(scale)).collect())
+    assert got == expected
