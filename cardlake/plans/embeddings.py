@@ -60,3 +60,25 @@ EMBEDDING_SHAPE_SQL = """
 SELECT vec_id, CAST(coalesce(len(embedding), 0) AS INTEGER) AS length, 1 AS rank, 'float' AS element_type,
        CAST(coalesce(len(list_filter(embedding, lambda x: x IS NULL)), 0) AS INTEGER) AS null_elements
 FROM embeddings"""
+_PAIRS = """WITH e AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings),
+p AS (SELECT vec_id, lead(vec_id) OVER (ORDER BY vec_id) AS next_vec_id, v, lead(v) OVER (ORDER BY vec_id) AS w FROM e),
+q AS (SELECT *, v IS NOT NULL AND w IS NOT NULL AND len(v) = len(w) AS ok,
+             list_transform(range(1, coalesce(len(v), 0) + 1), lambda i: v[i] * w[i]) AS prod FROM p)"""
+EMBEDDING_PAIR_ARITHMETIC_SQL = f"""{_PAIRS}
+SELECT vec_id, next_vec_id,
+       CASE WHEN ok THEN list_transform(range(1, len(v) + 1), lambda i: v[i] + w[i]) END AS vec_sum,
+       CASE WHEN ok THEN list_transform(range(1, len(v) + 1), lambda i: v[i] - w[i]) END AS vec_diff,
+       CASE WHEN ok THEN prod END AS vec_prod,
+       CASE WHEN ok THEN list_transform(range(1, len(v) + 1), lambda i: CASE WHEN w[i] <> 0 THEN v[i] / w[i] END) END
+           AS vec_quot,
+       CASE WHEN ok AND len(list_filter(prod, lambda x: x IS NULL)) = 0 THEN coalesce(list_sum(prod), 0) END AS dot
+FROM q WHERE next_vec_id IS NOT NULL"""
+EMBEDDING_MATRIX_VIEWS_SQL = """WITH e AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v, coalesce(len(embedding), 0) = 64 AS ok
+           FROM embeddings)
+SELECT vec_id, CASE WHEN ok THEN v[1] END AS first, CASE WHEN ok THEN v[64] END AS last,
+       CASE WHEN ok THEN v[17:24] END AS row2, CASE WHEN ok THEN [v[1], v[3], v[5], v[7]] END AS step2,
+       CASE WHEN ok THEN list_transform(range(0, 8), lambda i: v[9 * i + 1]) END AS diagonal,
+       CASE WHEN ok AND len(list_filter(v, lambda x: x IS NULL)) = 0 THEN list_sum(v) END AS total,
+       CASE WHEN ok AND len(list_filter(v, lambda x: x IS NULL)) = 0 THEN list_sum(list_transform(v, lambda x: x * 2)) END
+           AS doubled_total
+FROM e"""
