@@ -73,6 +73,7 @@ PAIRS = {
     "load_warehouse": (warehouse.load_warehouse, w.LOAD_WAREHOUSE_SQL),
     "clean_feeds": (warehouse.clean_feeds, w.CLEAN_FEEDS_SQL),
     "embedding_shape": (embeddings.embedding_shape, em.EMBEDDING_SHAPE_SQL),
+    "contact_lines_round_trip": (files.contact_lines_round_trip, files.CONTACT_LINES_ROUND_TRIP_SQL),
     "embedding_pair_arithmetic": (embeddings.embedding_pair_arithmetic, em.EMBEDDING_PAIR_ARITHMETIC_SQL),
     "embedding_matrix_views": (embeddings.embedding_matrix_views, em.EMBEDDING_MATRIX_VIEWS_SQL),
     "ingest_card_feed": (feed.ingest_card_feed, fd.INGEST_CARD_FEED_SQL),
