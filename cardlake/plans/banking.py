@@ -361,8 +361,6 @@ BRANCH_ZIP_DEFAULTS_SQL = """
 SELECT BRANCH_CODE, CASE WHEN BRANCH_ZIP IS NULL THEN '999999'
        WHEN length(CAST(BRANCH_ZIP AS VARCHAR)) >= 5 THEN CAST(BRANCH_ZIP AS VARCHAR)
        ELSE lpad(CAST(BRANCH_ZIP AS VARCHAR), 5, '0') END AS BRANCH_ZIP FROM branch_raw"""
-CLEAN_TRANSACTIONS_QUERY_SQL = cleaning.CLEAN_TRANSACTIONS_SQL
-CLEAN_BRANCHES_QUERY_SQL = cleaning.CLEAN_BRANCHES_SQL
 MONTHLY_SPEND_CHANGE_SQL = f"""{_CTES},
 m AS (SELECT c.SSN, substr(t.TIMEID, 1, 6) AS month,
              coalesce(CAST(sum(CAST(t.TRANSACTION_VALUE AS DECIMAL(18,2))) AS DECIMAL(18,2)), 0)::DECIMAL(18,2) AS total
