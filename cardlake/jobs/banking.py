@@ -157,3 +157,8 @@ def large_transactions(spark: SparkSession, tables_dir: str, threshold: float =
     t = Tables(spark, tables_dir)
     return banking.large_transactions(clean_transactions(t.card_txn_raw.where(F.col("TRANSACTION_VALUE") > threshold)),
                                       clean_customers(t.cust_raw), threshold)
+
+
+def card_velocity_alerts(spark: SparkSession, tables_dir: str, min_transactions: int = 5) -> DataFrame:
+    txn = clean_transactions(Tables(spark, tables_dir).card_txn_raw, ["CUST_CC_NO", "TIMEID", "TRANSACTION_VALUE"])
+    return banking.card_velocity_alerts(txn, min_transactions)

@@ -272,6 +272,17 @@ def large_transactions(txn: DataFrame, customers: DataFrame, threshold: float =
         "TRANSACTION_ID", "CUST_SSN", "full_name", "TIMEID", "TRANSACTION_VALUE")
 
 
+def card_velocity_alerts(txn: DataFrame, min_transactions: int = 5) -> DataFrame:
+    """Cards used more than ``min_transactions`` times on one day, with that day's count and value.
+
+    One aggregate per (card, day); partial aggregation keeps a heavily used
+    card to one row per partition before the shuffle.
+    """
+    per_day = (txn.where(F.col("CUST_CC_NO").isNotNull()).groupBy("CUST_CC_NO", "TIMEID")
+               .agg(F.count(F.lit(1)).alias("transactions"), sum_cents("TRANSACTION_VALUE").alias("total_value")))
+    return per_day.where(F.col("transactions") > min_transactions)
+
+
 # Reference SQL (DuckDB) stating what each report returns; tests compare the Spark plans with it.
 _CTES = f"""WITH clean_customers AS ({cleaning.CLEAN_CUSTOMERS_SQL}),
 clean_transactions AS ({cleaning.CLEAN_TRANSACTIONS_SQL})"""
@@ -379,3 +390,6 @@ FROM r WHERE refunds > 0"""
 LARGE_TRANSACTIONS_SQL = f"""{_CTES}
 SELECT t.TRANSACTION_ID, t.CUST_SSN, c.FIRST_NAME || ' ' || c.LAST_NAME AS full_name, t.TIMEID, t.TRANSACTION_VALUE
 FROM clean_transactions t LEFT JOIN clean_customers c ON c.SSN = t.CUST_SSN WHERE t.TRANSACTION_VALUE > 1000"""
+CARD_VELOCITY_ALERTS_SQL = f"""{_CTES}
+SELECT CUST_CC_NO, TIMEID, count(*) AS transactions, {_MONEY} AS total_value
+FROM clean_transactions WHERE CUST_CC_NO IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 5"""

@@ -87,6 +87,7 @@ PAIRS = {
     "temperature_range": (apis.temperature_range, ap.TEMPERATURE_RANGE_SQL),
     "refund_summary": (banking.refund_summary, b.REFUND_SUMMARY_SQL),
     "large_transactions": (banking.large_transactions, b.LARGE_TRANSACTIONS_SQL),
+    "card_velocity_alerts": (banking.card_velocity_alerts, b.CARD_VELOCITY_ALERTS_SQL),
 }
 
 
