@@ -50,6 +50,10 @@ def _let(value: Column, body) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """Number of words in windows of five words that occur at least twice."""
+    return _let(words, _repeat_words_of)
+
+
+def _repeat_words_of(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
     windows = F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW_WORDS))))
 
@@ -114,5 +118,8 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: list[Rule] | None
     verdict = F.lit(None).cast("string")
     for rule in reversed(rules):
         verdict = F.when(rule.rejects, F.lit(rule.name)).otherwise(verdict)
-    return (measured.withColumn("rejected_by", F.when(F.col("base_failed"), F.lit("base")).otherwise(verdict))
+    # Never true, but not known beforehand: this keeps a later filter on the verdict above the measures.
+    # Spark would otherwise move it below and compute each measure anew for each rule.
+    never = F.rand(0) < 0
+    return (measured.withColumn("rejected_by", F.when(F.col("base_failed") | never, F.lit("base")).otherwise(verdict))
             .withColumn("kept", F.col("rejected_by").isNull()))
