@@ -93,17 +93,18 @@ def _find_formats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             found = format_spans(text)
             spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
             edges = []
-            for _, start, _ in found:
+            for _, start, end in found:
                 # Enough text before the seed for two words of usual length, and the word that it starts.
                 head = text[max(0, start - 100):start]
                 data = np.frombuffer((head + text[start:start + 100].split(None, 1)[0]).encode(), np.uint8)
                 _, pattern, word, _, _ = _word_table(data, np.array([0, len(data)]))
                 if len(pattern):
-                    edges.append({"pattern": int(pattern[-1:].view(np.int64)[0]), "word": int(word[-1:].view(np.int64)[0])})
+                    last, first_word = (int(x[-1:].view(np.int64)[0]) for x in (pattern, word))
+                    edges.append({"pattern": last, "word": first_word, "value": text[start:end]})
             seeds.append(edges)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(spans, _SPANS),
-             pa.array(seeds, pa.list_(pa.struct([("pattern", pa.int64()), ("word", pa.int64())])))],
+             pa.array(seeds, pa.list_(pa.struct([("pattern", pa.int64()), ("word", pa.int64()), ("value", pa.string())])))],
             ["doc_id", "spans", "seeds"])
 
 
@@ -141,13 +142,13 @@ def _followers(wanted):
 
 
 def _score_patterns(graph: DataFrame, seeds: DataFrame, rounds: int, min_score: float, min_seeds: int) -> DataFrame:
-    """Patterns that reach ``min_score``, from the table of followers and the words known at first."""
-    edges = graph.groupBy("pattern", "word").agg(F.sum("n").alias("n"))
+    """Patterns that reach ``min_score`` and stand before ``min_seeds`` different identifiers, with their scores."""
+    edges = graph.groupBy("pattern", "word").agg(F.sum("n").alias("n"), F.max("seeds").alias("seeds"))
     known = seeds.select("word", F.lit(1.0).alias("trust")).distinct()
     for _ in range(rounds):
         scores = stored(edges.join(known, "word", "left").groupBy("pattern").agg(
             (F.sum(F.col("n") * F.coalesce("trust", F.lit(0.0))) / F.sum("n")).alias("score"),
-            F.count("trust").alias("support")).where((F.col("score") >= min_score) & (F.col("support") >= min_seeds)),
+            F.greatest(F.count("trust"), F.max("seeds")).alias("support")).where((F.col("score") >= min_score) & (F.col("support") >= min_seeds)),
             "pattern_scores")
         learnt = edges.where("word is not null").join(scores, "pattern").select("word", F.col("score").alias("trust"))
         known = learnt.unionByName(seeds.select("word", F.lit(1.0).alias("trust"))).groupBy("word").agg(
@@ -166,12 +167,13 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, min_score: float =
     kind = dict(docs.dtypes)["doc_id"]
     docs = docs.select("doc_id", "text")
     base = stored(docs.mapInArrow(_find_formats, f"doc_id {kind}, spans {SPANS_TYPE}, "
-                                                 "seeds array<struct<pattern: long, word: long>>"), "format_spans")
+                                                 "seeds array<struct<pattern: long, word: long, value: string>>"), "format_spans")
     seeds = base.select(F.explode("seeds").alias("seed")).select("seed.*")
-    patterns = seeds.groupBy("pattern").agg(F.min("word").alias("a"), F.max("word").alias("b")).where("a <> b")
+    patterns = stored(seeds.select("pattern", "value").distinct().groupBy("pattern").agg(F.count("*").alias("seeds"))
+                      .where("seeds > 1"), "patterns")
     wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(patterns, "pattern"))
     graph = stored(docs.mapInArrow(_followers(wanted), f"pattern long, word long, doc_id {kind}, start long, end long, n long")
-                   .join(patterns.select("pattern"), "pattern"), "pattern_graph")
+                   .join(patterns, "pattern"), "pattern_graph")
     trusted = _score_patterns(graph, seeds, rounds, min_score, min_seeds)
     new = (graph.where("word is not null").join(trusted, "pattern")
            .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(

@@ -8,6 +8,7 @@ stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.llm.bpe import tokenize
 from cardlake.llm.decontamination import without_benchmark
@@ -20,7 +21,7 @@ from cardlake.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
-    return judge_quality(docs).where("kept").select(docs.columns)
+    return judge_quality(docs.select(F.struct("*").alias("document"), "text")).where("kept").select("document.*")
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
