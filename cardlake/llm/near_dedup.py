@@ -199,6 +199,9 @@ def _open_pairs(members: DataFrame, groups: DataFrame, checker: _Checker) -> Dat
                          .agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
                          .where("parts > 1").drop("parts"))
     around = checker.with_own(labelled.join(mains, "band"))
+    # Without the documents that cannot be linked with any, more shingles of the others turn out to be their own.
+    linkable = 100 * (F.col("n") - F.col("own")) >= checker.percent * F.col("n")
+    around = checker.with_own(around.where(linkable).drop("n", "own"))
     rest = around.where("component <> main").select("band", *(F.col(c).alias(f"other_{c}")
                                                               for c in ("doc_id", "component", "n", "own")))
     common = F.least(F.col("n") - F.col("own"), F.col("other_n") - F.col("other_own"))
