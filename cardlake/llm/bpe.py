@@ -33,8 +33,8 @@ from pyspark.sql import DataFrame
 from cardlake.llm.words import mix, prefix_hashes, range_hashes, text_blocks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-CACHED_WORDS = 1_000_000
-CACHED_ARCS = 1_000_000
+CACHED_WORDS = 300_000
+CACHED_ARCS = 300_000
 
 OUTPUTS = {"token_ids": "array<int>", "decoded": "string", "n_tokens": "long", "ids_sha256": "string",
            "decoded_sha256": "string"}
