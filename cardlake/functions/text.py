@@ -46,9 +46,11 @@ def lower_text(c, strip: bool = False) -> Column:
 
 
 def zero_pad(c, width: int) -> Column:
-    """Left-pad the text form with zeros to ``width``; longer values are kept whole."""
+    """Left-pad the text form with zeros to ``width``, after a minus sign; longer values are kept whole."""
     text = col_of(c).cast("string")
-    return F.when(F.length(text) >= width, text).otherwise(F.lpad(text, width, "0"))
+    return (F.when(F.length(text) >= width, text)
+            .when(text.startswith("-"), F.concat(F.lit("-"), F.lpad(F.substring(text, 2, width), width - 1, "0")))
+            .otherwise(F.lpad(text, width, "0")))
 
 
 def format_phone(c, space: bool = False) -> Column:

@@ -149,10 +149,11 @@ LOAN_RECORDS_SCHEMA = ("array<struct<Application_ID: string, Gender: string, Mar
 
 
 def load_loans_from_api(spark: SparkSession, url: str, target: str, fetcher=None) -> DataFrame | None:
-    """Fetch the loan API once and replace the loans table only when the response status is 200."""
+    """Fetch the loan API once; replace the loans table only on status 200 with a JSON array as body."""
     from cardlake.sources.http import fetch_urls, urllib_fetch
 
     fetched = fetch_urls(spark.createDataFrame([(url,)], "url string"), fetcher or urllib_fetch).cache()
-    status = fetched.select("status").first()[0]
+    is_list = F.schema_of_variant(F.try_parse_json("body")).startswith("ARRAY")
+    status = fetched.select(F.when(is_list, F.col("status"))).first()[0]
     records = fetched.select(F.explode(F.from_json("body", LOAN_RECORDS_SCHEMA)).alias("r")).select("r.*")
     return load_loans_table(spark, records, status if status is not None else -1, target)

@@ -156,7 +156,7 @@ def explode_records(df: DataFrame, body: str, field: str, schema: str, keep: Ite
 def split_fields(df: DataFrame, name: str, sep: str, names: list[str], strip: bool = True) -> DataFrame:
     """Split a line into a fixed number of fields; ``_fields_ok`` flags lines with another count."""
     line = strip_ws(name) if strip else F.col(name)
-    parts = F.split(line, sep, len(names))
+    parts = F.split(line, rf"\Q{sep}\E", -1)
     return df.select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)],
                      (F.size(parts) == len(names)).alias("_fields_ok"))
 

@@ -23,7 +23,7 @@ CHARACTER_PAGE_SCHEMA = (
 
 def successful_pages(pages: DataFrame, id_col: str) -> DataFrame:
     """One row per (id, page) from its status-200 fetch; repeated fetches are identical copies."""
-    return spread(pages.where(F.col("status") == 200).select(id_col, "page", "body").distinct())
+    return spread(pages.where(F.col("status") == 200).select(id_col, "page", "body")).distinct()
 
 
 def read_api_until_last(char_pages: DataFrame) -> DataFrame:

@@ -45,8 +45,12 @@ def customer_layout(raw: DataFrame) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, key: str, instant: str) -> DataFrame:
-    """One row per key: the one with the latest instant, a null instant counting as oldest."""
-    order = Window.partitionBy(key).orderBy(F.col(instant).desc_nulls_last())
+    """One row per key: the one with the latest instant, a null instant counting as oldest.
+
+    Ties go to the smallest row, columns compared in order and nulls last, so every evaluation picks the same one.
+    """
+    order = Window.partitionBy(key).orderBy(F.col(instant).desc_nulls_last(),
+                                            *(F.col(c).asc_nulls_last() for c in df.columns))
     return df.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
 
 

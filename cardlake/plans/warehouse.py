@@ -61,7 +61,7 @@ class ConstraintViolation(RuntimeError):
 def require_no_violations(report: DataFrame) -> None:
     """Block a load: raise when any rule has a violation (one small aggregate over the report)."""
     bad = report.where(F.col("violations") > 0)
-    found = bad.limit(20).collect()
+    found = bad.collect()
     if found:
         listed = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in found)
         raise ConstraintViolation(f"load blocked by warehouse rule violations: {listed}")

@@ -65,7 +65,11 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     blank = F.regexp_replace(F.col("line"), EDGE_SPACE, "") == ""
     keep = ["file_name", "line_no", "line"]
     names = [name for name, _, _ in FEED_FIELDS]
-    docs = lines.where(~blank).select(*keep, F.try_parse_json(F.col("line")).alias("_doc"))
+    # The parser ignores what follows a value, so the line goes into an array whose end must come right after it.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(',"<end>"]')))
+    whole = F.try_variant_get("_wrapped", "$[1]", "string") == "<end>"
+    docs = lines.where(~blank).select(*keep, wrapped.alias("_wrapped")).select(
+        *keep, F.when(whole, F.try_variant_get("_wrapped", "$[0]", "variant")).alias("_doc"))
     fields = docs.select(*keep, F.col("_doc").isNull().alias("_not_json"),
                          F.schema_of_variant("_doc").alias("_doc_kind"),
                          *[F.try_variant_get("_doc", f"$.{n}", "variant").alias(f"_f_{n}") for n in names])

@@ -64,9 +64,14 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher = urllib_fetch, url_col: str =
 
 def read_http_json(urls: DataFrame, schema: str, fetcher: Fetcher = urllib_fetch, url_col: str = "url"
                    ) -> DataFrame:
-    """Fetch each URL, require status 200, and parse the body with ``schema`` (column ``doc``)."""
+    """Fetch each URL and parse the body with ``schema`` (column ``doc``).
+
+    A failed fetch keeps its row, with a null ``doc`` and its ``status`` and
+    ``error``, so that an outage does not look like missing data.
+    """
     fetched = fetch_urls(urls, fetcher, url_col)
-    return fetched.where(F.col("status") == 200).select(url_col, F.from_json("body", schema).alias("doc"))
+    return fetched.select(url_col, "status", "error",
+                          F.when(F.col("status") == 200, F.from_json("body", schema)).alias("doc"))
 
 
 def _page_urls(pages: DataFrame, template: str) -> DataFrame:
@@ -80,40 +85,41 @@ def read_api_counted(spark: SparkSession, template: str, total_field: str = "tot
     first = fetch_urls(_page_urls(spark.range(1, 2).select(F.col("id").alias("page")), template), fetcher,
                        keep=["page"]).cache()
     total = F.try_variant_get(F.try_parse_json("body"), f"$.{total_field}", "bigint")
-    rest = first.where(F.col("status") == 200).select(
-        F.explode(F.sequence(F.lit(2).cast("bigint"), F.greatest(total, F.lit(1).cast("bigint")))).alias("page"))
-    rest = rest.where(F.col("page") >= 2)
+    rest = first.where((F.col("status") == 200) & (total >= 2)).select(
+        F.explode(F.sequence(F.lit(2).cast("bigint"), total)).alias("page"))
     n = partitions or spark.sparkContext.defaultParallelism
     fetched = fetch_urls(_page_urls(rest, template).repartition(n), fetcher, keep=["page"])
     return first.select("page", "url", "status", "body").unionByName(fetched.select("page", "url", "status", "body"))
 
 
 def read_api_until_last(spark: SparkSession, template: str, fetcher: Fetcher = urllib_fetch, wave: int = 16,
-                        next_path: str = "$.info.next", records_path: str = "$.results",
-                        max_pages: int = 100_000) -> DataFrame:
+                        next_path: str = "$.info.next", records_path: str = "$.results") -> DataFrame:
     """Fetch numbered pages in parallel waves until a page has no next marker or no records.
 
     Each wave's fetches are checkpointed so later actions never refetch; one
     number per wave (the first last page, if any) reaches the driver. Pages
     after the last page are dropped, errors included. Rows: (page, url, status, body).
+    Raises when a whole wave of fetches fails, as the last page is then unknown.
     """
     from cardlake.session import checkpointed
 
     waves, start, last = [], 1, None
-    while last is None and start <= max_pages:
+    while last is None:
         pages = spark.range(start, start + wave).select(F.col("id").alias("page"))
         fetched = checkpointed(fetch_urls(_page_urls(pages, template).repartition(wave), fetcher, keep=["page"]))
         doc = F.try_parse_json("body")
         records = F.try_variant_get(doc, records_path, "array<variant>")
         terminal = (F.col("status") == 200) & (
             F.try_variant_get(doc, next_path, "string").isNull() | (F.coalesce(F.size(records), F.lit(0)) == 0))
-        last = fetched.where(terminal).agg(F.min("page")).first()[0]
+        last, answered = fetched.agg(F.min(F.when(terminal, F.col("page"))), F.count_if(F.col("status") == 200)).first()
+        if not answered:
+            raise RuntimeError(f"no page from {start} to {start + wave - 1} could be fetched")
         waves.append(fetched)
         start += wave
     out = waves[0]
     for more in waves[1:]:
         out = out.unionByName(more)
-    return out.where(F.col("page") <= F.lit(last if last is not None else max_pages)).select(
+    return out.where(F.col("page") <= F.lit(last)).select(
         "page", "url", "status", "body")
 
 
