@@ -56,8 +56,8 @@ def latest_per_key(df: DataFrame, key: str, instant: str) -> DataFrame:
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """The cleaned customer table, one row per SSN (latest ``LAST_UPDATED`` wins)."""
-    ranked = raw.withColumn("_instant", parse_instant("LAST_UPDATED"))
-    return customer_layout(latest_per_key(ranked, "SSN", "_instant"))
+    cleaned = customer_layout(raw).withColumn("_instant", parse_instant("LAST_UPDATED"))
+    return latest_per_key(cleaned, "SSN", "_instant").drop("_instant")
 
 
 def clean_branches(raw: DataFrame) -> DataFrame:
@@ -119,9 +119,10 @@ SELECT SSN, {TITLE_SQL.format(c="FIRST_NAME")} AS FIRST_NAME, lower(MIDDLE_NAME)
            || '-' || {PAD_SQL.format(c="CUST_PHONE", w=10)}[7:] AS CUST_PHONE,
        CUST_EMAIL, LAST_UPDATED
 FROM $source"""
-CLEAN_CUSTOMERS_SQL = CUSTOMER_LAYOUT_SQL.replace("$source", """(
-    SELECT * FROM cust_raw
-    QUALIFY row_number() OVER (PARTITION BY SSN ORDER BY try_cast(LAST_UPDATED AS TIMESTAMPTZ) DESC NULLS LAST) = 1)""")
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT * FROM ({CUSTOMER_LAYOUT_SQL.replace("$source", "cust_raw")})
+QUALIFY row_number() OVER (PARTITION BY SSN ORDER BY try_cast(LAST_UPDATED AS TIMESTAMPTZ) DESC NULLS LAST,
+                           {", ".join(f"{c} NULLS LAST" for c in CUSTOMER_COLUMNS)}) = 1"""
 CLEAN_BRANCHES_SQL = """
 SELECT BRANCH_CODE, BRANCH_NAME, BRANCH_STREET, BRANCH_CITY, BRANCH_STATE, BRANCH_ZIP, BRANCH_PHONE,
        timezone('UTC', try_cast(LAST_UPDATED AS TIMESTAMPTZ)) AS LAST_UPDATED
