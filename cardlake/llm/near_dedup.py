@@ -15,9 +15,11 @@ groups, and the smallest id of a group stands for it.
    probability below 1 in 100,000, a closer one far more rarely.
 4. In each bucket, every member is compared with one central member instead of
    with all others: first by the Jaccard similarity that the registers estimate,
-   corrected for chance collisions, then exactly. Members that this leaves
-   unconnected are compared with the rest of the bucket, but for pairs that
-   cannot be linked by a count of shingles found nowhere else. So no link is lost.
+   corrected for chance collisions, then exactly. Between members that this leaves
+   unconnected, rare shingles decide. A linked pair either shares one of the rarest
+   shingles of both, which finds it, or none of its rare shingles at all, which
+   rules it out when there are many. So no link is lost, and a large group of
+   loosely similar texts does not need all its pairs compared.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ BAND_REGISTERS = 7
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 PERCENT = 85
+RARE = 10  # a shingle is rare when at most so many of the documents in question have it
 
 _RNG = np.random.default_rng(77)
 _LENDERS = _RNG.integers(0, REGISTERS, (4096, REGISTERS))
@@ -151,15 +154,33 @@ class _Checker:
         self.marked = checkpointed(marked.join(near, "doc_id", "left_semi").select("doc_id", "n_shingles", "registers"))
         self.texts = checkpointed(docs.select(F.col("doc_id").cast("long"), "text").join(near, "doc_id", "left_semi"))
 
-    def with_own(self, members: DataFrame) -> DataFrame:
-        """Add the size ``n`` of each member's set and how many of its shingles no other member has (``own``)."""
-        texts = self.texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-        own = (texts.mapInArrow(_shingles, "doc_id long, shingle long").groupBy("shingle")
+    def _shingles_of(self, members: DataFrame) -> DataFrame:
+        return (self.texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+                .mapInArrow(_shingles, "doc_id long, shingle long"))
+
+    def linkable(self, members: DataFrame) -> DataFrame:
+        """``members`` without those that have too many shingles of their own to be linked with any other."""
+        own = (self._shingles_of(members).groupBy("shingle")
                .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
                .groupBy("doc_id").agg(F.count("*").alias("own")))
-        sizes = self.marked.join(own, "doc_id", "left").select(
-            "doc_id", F.col("n_shingles").alias("n"), F.coalesce("own", F.lit(0)).alias("own"))
-        return checkpointed(members.join(sizes, "doc_id"))
+        alone = own.join(self.marked, "doc_id").where(100 * (F.col("n_shingles") - F.col("own")) < self.percent * F.col("n_shingles"))
+        return checkpointed(members.join(alone, "doc_id", "left_anti"))
+
+    def rare_shingles(self, members: DataFrame) -> DataFrame:
+        """Per member: size ``n`` of its set, how many of its shingles are ``rare``, and the ``rarest`` that others have.
+
+        In order of frequency, the first shingle that a linked pair shares is among
+        the first (100 - percent) % and one of either set; ``rarest`` ends there.
+        """
+        few = self._shingles_of(members).groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+        held = self._shingles_of(members).join(few, "shingle").groupBy("doc_id").agg(
+            F.count("*").alias("rare"), F.count_if(F.col("n") == 1).alias("own"),
+            F.sort_array(F.collect_list(F.when(F.col("n") > 1, F.struct("n", "shingle")))).alias("shared"))
+        reach = F.floor(F.col("n_shingles") * (100 - self.percent) / 100) + 1 - F.col("own")
+        return checkpointed(
+            self.marked.join(members.select("doc_id", "component").distinct(), "doc_id").join(held, "doc_id", "left").select(
+                "doc_id", "component", F.col("n_shingles").alias("n"), F.coalesce("rare", F.lit(0)).alias("rare"),
+                F.slice("shared", F.lit(1), F.greatest(reach, F.lit(0)).cast("int"))["shingle"].alias("rarest")))
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (doc_id, other) that are linked, as columns a < b."""
@@ -188,28 +209,32 @@ def _star_pairs(members: DataFrame) -> DataFrame:
 
 
 def _open_pairs(members: DataFrame, groups: DataFrame, checker: _Checker) -> DataFrame:
-    """Pairs in one band that earlier links leave unconnected and that may still be linked.
-
-    Shingles that no other member has bound the similarity of a pair from above.
-    In a large group of loosely similar texts this rules out nearly all pairs.
-    """
+    """Pairs in one band that earlier links leave unconnected and that may still be linked."""
     labelled = checkpointed(members.join(groups, members.doc_id == groups.node, "left")
                             .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     mains = checkpointed(labelled.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
                          .agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
                          .where("parts > 1").drop("parts"))
-    around = checker.with_own(labelled.join(mains, "band"))
-    # Without the documents that cannot be linked with any, more shingles of the others turn out to be their own.
-    linkable = 100 * (F.col("n") - F.col("own")) >= checker.percent * F.col("n")
-    around = checker.with_own(around.where(linkable).drop("n", "own"))
-    rest = around.where("component <> main").select("band", *(F.col(c).alias(f"other_{c}")
-                                                              for c in ("doc_id", "component", "n", "own")))
-    common = F.least(F.col("n") - F.col("own"), F.col("other_n") - F.col("other_own"))
-    return (around.join(rest, "band")
-            .where((F.col("component") != F.col("other_component"))
-                   & ((F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("other_doc_id")))
-                   & (100 * common >= checker.percent * (F.col("n") + F.col("other_n") - common)))
-            .select("doc_id", F.col("other_doc_id").alias("other")))
+    # Without the documents that cannot be linked with any, more shingles of the others turn out to be rare.
+    around = checker.linkable(labelled.join(mains, "band"))
+    sets = checker.rare_shingles(around)
+
+    def others(df: DataFrame, key: str) -> DataFrame:
+        return df.select(key, *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "n", "rare")))
+
+    placed = sets.select("doc_id", "component", "n", "rare", F.explode("rarest").alias("shingle"))
+    sharing = (placed.join(others(placed, "shingle"), "shingle")
+               .where((F.col("doc_id") < F.col("other_doc_id")) & (F.col("component") != F.col("other_component"))
+                      & (100 * F.least("n", "other_n") >= checker.percent * F.greatest("n", "other_n"))))
+
+    sized = around.join(sets.drop("component", "rarest"), "doc_id")
+    common = F.least(F.col("n") - F.col("rare"), F.col("other_n") - F.col("other_rare"))
+    apart = (sized.join(others(sized.where("component <> main"), "band"), "band")
+             .where((F.col("component") != F.col("other_component"))
+                    & ((F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("other_doc_id")))
+                    & (100 * common >= checker.percent * (F.col("n") + F.col("other_n") - common))))
+    pair = "doc_id", F.col("other_doc_id").alias("other")
+    return sharing.select(*pair).unionByName(apart.select(*pair))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
