@@ -69,8 +69,9 @@ def read_cleaned_feeds(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """Read back what ``clean_feeds`` wrote, with the declared schemas."""
     return {
         "customer": files.read_json_lines(spark, os.path.join(out, "customer"), cleaning.CUSTOMER_SCHEMA),
-        "branch": files.read_csv(spark, os.path.join(out, "branch"), cleaning.BRANCH_SCHEMA),
-        "transaction": files.read_csv(spark, os.path.join(out, "transaction"), cleaning.TRANSACTION_SCHEMA),
+        "branch": files.read_csv(spark, os.path.join(out, "branch"), cleaning.BRANCH_SCHEMA, multi_line=True),
+        "transaction": files.read_csv(spark, os.path.join(out, "transaction"), cleaning.TRANSACTION_SCHEMA,
+                                      multi_line=True),
     }
 
 

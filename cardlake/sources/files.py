@@ -22,6 +22,13 @@ CSV_EXACT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 # Read-side stand-in for a quoted empty field (a private-use code point), turned back into "" after parsing,
 # so that an empty string and a null (an unquoted empty field) stay different.
 EMPTY_FIELD = "\ue000"
+# A field with a line break spans lines, so a file cannot be split between tasks. Writers keep files short enough for one.
+FILE_ROWS = 1_000_000
+
+
+def _line_options(multi_line: bool) -> dict[str, str]:
+    """With ``multi_line`` only a line feed outside quotes ends a record, as the writers here end them."""
+    return {"multiLine": "true", "lineSep": "\n"} if multi_line else {}
 
 
 def _restore_empty(df: DataFrame) -> DataFrame:
@@ -43,29 +50,33 @@ def read_json_array(spark: SparkSession, path: str, schema: str | T.StructType |
 
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None, header: bool = True,
              multi_line: bool = False) -> DataFrame:
-    """UTF-8 CSV with a header row and doubled quotes; typed by ``schema`` or left as text."""
-    reader = spark.read.options(header=str(header).lower(), escape='"', multiLine=str(multi_line).lower(),
-                                emptyValue=EMPTY_FIELD)
+    """UTF-8 CSV with a header row and doubled quotes; typed by ``schema`` or left as text.
+
+    ``multi_line`` keeps line breaks inside quoted fields; each file is then read by one task.
+    """
+    reader = spark.read.options(header=str(header).lower(), escape='"', emptyValue=EMPTY_FIELD,
+                                **_line_options(multi_line))
     if schema is not None:
         reader = reader.schema(schema)
     return _restore_empty(reader.csv(path))
 
 
-def read_csv_dialect(spark: SparkSession, path: str, sep: str, quote: str, schema=None, header: bool = True
-                     ) -> DataFrame:
+def read_csv_dialect(spark: SparkSession, path: str, sep: str, quote: str, schema=None, header: bool = True,
+                     multi_line: bool = False) -> DataFrame:
     """CSV in a caller's dialect; inside quoted fields the quote character is doubled."""
     reader = spark.read.options(header=str(header).lower(), sep=sep, quote=quote, escape=quote,
-                                emptyValue=EMPTY_FIELD)
+                                emptyValue=EMPTY_FIELD, **_line_options(multi_line))
     if schema is not None:
         reader = reader.schema(schema)
     return _restore_empty(reader.csv(path))
 
 
-def read_csv_named(spark: SparkSession, path: str, schema: str | T.StructType, sep: str = ",", quote: str = '"'
-                   ) -> DataFrame:
+def read_csv_named(spark: SparkSession, path: str, schema: str | T.StructType, sep: str = ",", quote: str = '"',
+                   multi_line: bool = False) -> DataFrame:
     """Discard the header line and name (and type) the columns by position from ``schema``."""
     return _restore_empty(spark.read.options(header="true", enforceSchema="true", sep=sep, quote=quote, escape=quote,
-                                             emptyValue=EMPTY_FIELD).schema(schema).csv(path))
+                                             emptyValue=EMPTY_FIELD, **_line_options(multi_line))
+                          .schema(schema).csv(path))
 
 
 def read_lines(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
@@ -94,15 +105,15 @@ def from_records(spark: SparkSession, data, schema: str | T.StructType) -> DataF
         return spark.createDataFrame(data, schema=schema)
     rows = list(data)
     if rows and isinstance(rows[0], dict):
-        names = (schema.fieldNames() if isinstance(schema, T.StructType)
-                 else [part.strip().split()[0] for part in schema.split(",")])
+        names = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).fieldNames()
         rows = [tuple(r.get(n) for n in names) for r in rows]
     return spark.createDataFrame(rows, schema=schema)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True, **options) -> None:
     """CSV with a header and no index column; fields are quoted when needed, quotes doubled."""
-    df.write.mode(mode).options(header=str(header).lower(), **CSV_EXACT, **options).csv(path)
+    df.write.mode(mode).options(**{"header": str(header).lower(), "maxRecordsPerFile": FILE_ROWS, **CSV_EXACT,
+                                   **options}).csv(path)
 
 
 def write_csv_dialect(df: DataFrame, path: str, sep: str, quote: str, header_names: Sequence[str] | None = None,
@@ -110,7 +121,7 @@ def write_csv_dialect(df: DataFrame, path: str, sep: str, quote: str, header_nam
     """Delimited text in a caller's dialect; ``header_names`` renames the header row only."""
     out = df.toDF(*header_names) if header_names else df
     out.write.mode(mode).options(header="true", sep=sep, quote=quote, escape=quote, emptyValue=quote * 2,
-                                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
+                                 maxRecordsPerFile=FILE_ROWS, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:

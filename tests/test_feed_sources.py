@@ -49,6 +49,25 @@ def test_ids_follow_the_maximum_and_lateness(spark):
     assert late == {1: 3, 4: 5}
 
 
+def test_csv_keeps_line_breaks_in_fields(spark):
+    # Made-up values with every kind of line break, beside separators and quotes.
+    rows = [(1, "two\nlines", 'a "b"\n, c'), (2, "carriage\r\nreturn", "old\rstyle"), (3, None, ""), (4, "\n", "x;'y'\n")]
+    schema = "id long, a string, b string"
+    df = spark.createDataFrame(rows, schema)
+    base = tempfile.mkdtemp(prefix="cardlake-breaks-")
+    files.write_csv(df, os.path.join(base, "csv"))
+    files.write_csv_dialect(df, os.path.join(base, "dialect"), ";", "'")
+    for back in (files.read_csv(spark, os.path.join(base, "csv"), schema, multi_line=True),
+                 files.read_csv_dialect(spark, os.path.join(base, "dialect"), ";", "'", schema, multi_line=True),
+                 files.read_csv_named(spark, os.path.join(base, "dialect"), schema, ";", "'", multi_line=True)):
+        assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_records_take_types_with_commas(spark):
+    row = files.from_records(spark, [{"b": "x", "a": None}], "a decimal(18,2), b string").first()
+    assert tuple(row) == (None, "x")
+
+
 def test_csv_and_json_keep_values_exactly(spark):
     # Made-up values with separators, quotes, edge spaces and non-ASCII text.
     rows = [(1, "O'Brien; Jr", ' "quoted" ', "Muñoz"), (2, "", None, "tab\tend "), (3, None, "a,b", "x")]
