@@ -70,9 +70,18 @@ def array_at(c, *indexes: int) -> Column:
 
 def _slice_axis(arr: Column, start: int | None, stop: int | None, step: int) -> Column:
     n = F.size(arr)
-    lo = F.lit(0) if start is None else (F.lit(start) if start >= 0 else F.greatest(n + start, F.lit(0)))
-    hi = n if stop is None else (F.least(F.lit(stop), n) if stop >= 0 else n + stop)
-    return F.filter(arr, lambda x, i: (i >= lo) & (i < hi) & (((i - lo) % step) == 0))
+    least, most = (F.lit(0), n) if step > 0 else (F.lit(-1), n - 1)
+
+    def bound(at: int | None, default: Column) -> Column:
+        if at is None:
+            return default
+        return F.greatest(F.least(F.lit(at) if at >= 0 else n + at, most), least)
+
+    first, end = (bound(start, least), bound(stop, most)) if step > 0 else (bound(start, most), bound(stop, least))
+    if step > 0:
+        return F.filter(arr, lambda x, i: (i >= first) & (i < end) & ((i - first) % step == 0))
+    kept = F.filter(arr, lambda x, i: (i <= first) & (i > end) & ((first - i) % -step == 0))
+    return F.reverse(kept)
 
 
 def array_slice(c, *slices: tuple[int | None, int | None, int]) -> Column:

@@ -103,6 +103,14 @@ def test_slices_gather_and_shape(spark):
     assert full == [[0.0] * 3] * 2
 
 
+def test_slices_equal_those_of_python(spark):
+    values = list(range(6))
+    cuts = [(None, None, -1), (4, 1, -2), (-2, None, -1), (None, -3, -1), (9, -9, -4), (-9, 9, 4), (-4, -1, 2), (3, 1, 1)]
+    df = spark.createDataFrame([(values,)], "v array<int>")
+    got = df.select(*(arrays.array_slice("v", cut).alias(f"s{i}") for i, cut in enumerate(cuts))).first()
+    assert list(got) == [values[slice(*cut)] for cut in cuts]
+
+
 def test_pairs_follow_vec_id_order(spark):
     df = spark.createDataFrame([(5, [1.0, 2.0], 0), (2, [1.0, 1.0], 0), (9, [1.0], 0)],
                                "vec_id long, embedding array<float>, label int")
