@@ -30,6 +30,8 @@ RAW_LAYOUTS = {
     "ticket_volumes": "row_index bigint, TicketID string, Volumes bigint",
     "product_sales": "store_id bigint, month_number bigint, facecream bigint, facewash bigint, toothpaste bigint, "
                      "bathingsoap bigint, shampoo bigint, moisturizer bigint, total_profit bigint",
+    "terminal_log": "LOG_ID bigint, CREDIT_CARD_NO string, BRANCH_CODE bigint, USED_AT timestamp_ntz, "
+                    "TRANSACTION_VALUE double",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
