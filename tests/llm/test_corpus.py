@@ -54,23 +54,51 @@ def test_repeated_strings_equal_a_count_of_all_strings(docs, texts, hot_lead):
         assert sum(s.end - s.start for s in found[i].spans) == len(gone)
 
 
+def shingles(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    return {tuple(words[j:j + 5]) for j in range(max(1, len(words) - 4))} if words else set()
+
+
+def groups_by_all_pairs(sets):
+    group = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets
+             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in sets:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+        if group == before:
+            return group
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
-    sets = {}
-    for i, t in texts.items():
-        words = re.findall(r"[^\x20\x09-\x0D]+", t or "")
-        sets[i] = {tuple(words[j:j + 5]) for j in range(max(1, len(words) - 4))} if words else set()
-    group = {i: i for i in texts}
-    for _ in texts:
-        for a in texts:
-            for b in texts:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    sets = {i: shingles(t) for i, t in texts.items()}
+    group = groups_by_all_pairs(sets)
     found = near_dedup.near_duplicate_groups(docs).collect()
     assert {r.doc_id: r.component_id for r in found} == group
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
     assert group[41] == group[43] == 40 and group[64] == 63 and group[62] == 62
 
 
+@pytest.mark.parametrize("rare", [near_dedup.RARE, 2])
+def test_links_in_a_large_group_of_loosely_similar_texts(spark, monkeypatch, rare):
+    """Variants of one made-up text: most are too far from each other, some are linked in pairs away from the centre."""
+    monkeypatch.setattr(near_dedup, "RARE", rare)
+    rng = random.Random(8)
+    base = sentence(rng, 150).split()
+    variants = []
+    for _ in range(120):
+        words = list(rng.choice(variants) if variants and rng.random() < 0.4 else base)
+        for place in rng.sample(range(150), rng.choice([1, 2, 4, 6])):
+            words[place] = rng.choice(WORDS)
+        variants.append(words)
+    texts = {i: " ".join(words) for i, words in enumerate(variants)}
+    group = groups_by_all_pairs({i: shingles(t) for i, t in texts.items()})
+    assert len({g for g in group.values() if list(group.values()).count(g) > 1}) > 2
+    found = near_dedup.near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == group
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     rng = random.Random(5)
     texts = [None, "", " \x0b ", "a b", "# | a\na\nb\n\na\n", " ".join(rng.choice("abc") for _ in range(200)),
