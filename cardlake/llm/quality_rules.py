@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 SPACES = r"\x20\x09-\x0D"
 WINDOW_WORDS = 5
 SAMPLE_ROWS = 2000
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 class Rule(NamedTuple):
@@ -95,9 +96,14 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
 
 
-def cascade_order(measured: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejected documents per second, measured on at most ``sample_rows`` rows."""
-    sample = measured.limit(sample_rows).persist()
+def cascade_order(measured: DataFrame, rules: list[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """The rules by rejected documents per second, measured on at most ``sample_rows`` rows.
+
+    Collecting the sample reads as few partitions as hold that many rows; a
+    persisted limit would measure rows of every partition.
+    """
+    seen = measured.select(text, *MEASURES)
+    sample = measured.sparkSession.createDataFrame(seen.limit(sample_rows).collect(), seen.schema).persist()
     sample.count()
     worth = []
     for rule in rules:
@@ -111,10 +117,11 @@ def cascade_order(measured: DataFrame, rules: list[Rule], sample_rows: int = SAM
 def judge_quality(docs: DataFrame, text: str = "text", rules: list[Rule] | None = None) -> DataFrame:
     """``docs`` with the base measures, ``rejected_by`` (the first rule of the cascade that applies) and ``kept``.
 
-    Documents that fail the base are rejected before the cascade starts.
+    Documents that fail the base are rejected before the cascade starts. Rules
+    see the text and the measures.
     """
     measured = with_measures(docs, text)
-    rules = cascade_order(measured, default_rules(text) if rules is None else rules)
+    rules = cascade_order(measured, default_rules(text) if rules is None else rules, text)
     verdict = F.lit(None).cast("string")
     for rule in reversed(rules):
         verdict = F.when(rule.rejects, F.lit(rule.name)).otherwise(verdict)
