@@ -99,8 +99,8 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("good")).select("file_name", "line_no", "line", "problem")
 
 
-def feed_records(parsed: DataFrame) -> DataFrame:
-    """Good records, identical line texts kept once at their first (file_name, line_no).
+def feed_records(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Good records, identical line texts kept once at their first (file_name, line_no), with the columns in ``keep``.
 
     The rank filter sits directly on the window, so Spark keeps only the first
     copy of each line per partition before the shuffle (a partial window group
@@ -111,7 +111,7 @@ def feed_records(parsed: DataFrame) -> DataFrame:
     first = Window.partitionBy("line").orderBy("file_name", "line_no")
     once = parsed.withColumn("_copy", F.row_number().over(first)).where((F.col("_copy") == 1) & F.col("good"))
     return once.select(*[name for name, _, _ in FEED_FIELDS],
-                       F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"))
+                       F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"), *keep)
 
 
 def first_delivery(records: DataFrame, order: list[str] | None = None) -> DataFrame:

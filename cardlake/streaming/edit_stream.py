@@ -20,7 +20,7 @@ from cardlake.functions.text import strip_ws
 from cardlake.operators.maintenance import set_fields
 from cardlake.plans.cleaning import CUSTOMER_COLUMNS
 from cardlake.plans.warehouse import EDITABLE_FIELDS
-from cardlake.streaming.feed_stream import latest_per_key
+from cardlake.streaming.feed_stream import latest_per_key, run_available, stream_files
 from cardlake.tables import RAW_LAYOUTS
 
 EDIT_SCHEMA = RAW_LAYOUTS["cust_edits"]
@@ -35,24 +35,17 @@ def winning_edits(edits: DataFrame) -> DataFrame:
                        F.col("w.EDIT_ID").alias("EDIT_ID"), F.col("w.value").alias("value"))
 
 
-def run_customer_edit_stream(spark: SparkSession, edits_landing: str, out: str, max_files_per_trigger: int = 1,
+def run_customer_edit_stream(spark: SparkSession, edits_landing: str, out: str, max_files_per_trigger: int | None = 1,
                              max_batches: int | None = None) -> str:
     """Merge every landed edit file not yet committed into the winners log, then stop."""
-    stream = (spark.readStream.schema(EDIT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("recursiveFileLookup", "true").parquet(edits_landing))
+    stream = stream_files(spark, EDIT_SCHEMA, edits_landing, max_files_per_trigger)
     winners = os.path.join(out, "winners")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(winners, f"batch_id={batch_id}"))
 
-    query = (winning_edits(stream).writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True).start())
-    if max_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < max_batches):
-            query.awaitTermination(0.2)
-        query.stop()
+    run_available(winning_edits(stream).writeStream.outputMode("update").foreachBatch(upsert)
+                  .option("checkpointLocation", os.path.join(out, "_checkpoint")), max_batches)
     return out
 
 

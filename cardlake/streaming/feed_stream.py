@@ -1,9 +1,9 @@
 """Streams over landed card-feed files: the transaction table, monthly spend and daily counts.
 
-Landed files hold ``file_name, line_no, line`` rows (one landed feed file per
-Parquet file) and arrive in file-name order. Each stream reads the landing
-folder with the file source, which records in its checkpoint which files each
-micro-batch took, so a restart resumes after the last committed batch.
+Landed files hold ``file_name, line_no, line`` rows and arrive in file-name
+order; within one micro-batch their order does not matter. Each stream reads the
+landing folder with the file source, which records in its checkpoint which files
+each micro-batch took, so a restart resumes after the last committed batch.
 
 Sinks are written per micro-batch into ``.../batch_id=N`` with overwrite, and a
 batch only ever reads partitions with a smaller id. Replaying batch N after a
@@ -14,20 +14,34 @@ applied twice.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.text import CENTS, month_key, sum_cents
 from cardlake.plans.feed import feed_transactions
-from cardlake.session import broadcast_if_bounded, run_dir
+from cardlake.session import run_dir, spread
 from cardlake.sources.feed import LINES_SCHEMA, feed_records, first_delivery, parse_feed_lines, quarantine
 
 
-def read_landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of lines, oldest files first."""
-    return (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("recursiveFileLookup", "true").parquet(landing))
+def stream_files(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files below ``path`` as a stream, oldest first; without a limit, a batch takes all new files."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def run_available(writer, max_batches: int | None = None) -> None:
+    """Run a stream over the input that is there, then stop; ``max_batches`` stops it earlier, in mid-run."""
+    query = writer.trigger(availableNow=True).start()
+    if max_batches is None:
+        query.awaitTermination()
+        return
+    while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < max_batches):
+        query.awaitTermination(0.2)
+    query.stop()
 
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -60,24 +74,24 @@ class FeedTableWriter:
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        parsed = parse_feed_lines(lines).cache()
-        records = feed_records(parsed)
+        parsed = parse_feed_lines(spread(lines)).cache()
+        records = feed_records(parsed, "line")
         no_id = records.where(F.col("TRANSACTION_ID").isNull()).select(
             F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no"),
-            F.lit(None).cast("string").alias("line"), F.lit("no TRANSACTION_ID").alias("problem"))
+            "line", F.lit("no TRANSACTION_ID").alias("problem"))
         _write_batch(quarantine(parsed).unionByName(no_id), self.quarantine, batch_id)
 
-        delivered = first_delivery(records).cache()
+        delivered = first_delivery(records.drop("line")).cache()
         first = delivered
         earlier = _earlier_batches(spark, self.table, batch_id)
         if earlier is not None:
-            # A micro-batch is bounded by the files per trigger, so its ids can be broadcast (after a
-            # row-count check) to find the ones already in the table; the table itself is only scanned.
-            batch_ids = broadcast_if_bounded(delivered.select("TRANSACTION_ID"))
-            present = earlier.select("TRANSACTION_ID").join(batch_ids, "TRANSACTION_ID", "left_semi")
+            # Ids rise with delivery, so their range in this batch lets Parquet skip most earlier files.
+            low, high = delivered.agg(F.min("TRANSACTION_ID"), F.max("TRANSACTION_ID")).first()
+            near = earlier.where(F.col("TRANSACTION_ID").between(low, high)).select("TRANSACTION_ID")
+            present = near.join(delivered.select("TRANSACTION_ID"), "TRANSACTION_ID", "left_semi")
             first = first.join(present, "TRANSACTION_ID", "left_anti")
         new_rows = feed_transactions(first).cache()
-        _write_batch(new_rows, self.table, batch_id)
+        _write_batch(new_rows.withColumn("written_at", F.lit(time.time_ns())), self.table, batch_id)
 
         if self.monthly:
             delta = (new_rows.where(F.col("CUST_SSN").isNotNull())
@@ -85,7 +99,7 @@ class FeedTableWriter:
                      .agg(F.count(F.lit(1)).alias("_n"), sum_cents("TRANSACTION_VALUE").alias("_v")))
             before = _earlier_batches(spark, self.monthly, batch_id)
             if before is not None:
-                touched = broadcast_if_bounded(delta.select("CUST_SSN", "month"))
+                touched = delta.select("CUST_SSN", "month")
                 current = latest_per_key(before.join(touched, ["CUST_SSN", "month"], "left_semi"),
                                          ["CUST_SSN", "month"])
                 delta = delta.join(current, ["CUST_SSN", "month"], "left")
@@ -105,7 +119,7 @@ class FeedTableWriter:
 
 
 def run_card_feed_stream(spark: SparkSession, landing: str, out: str, checkpoint: str | None = None,
-                         max_files_per_trigger: int = 1, monthly: bool = True, max_batches: int | None = None
+                         max_files_per_trigger: int | None = 1, monthly: bool = True, max_batches: int | None = None
                          ) -> str:
     """Process every landed file not yet committed, then stop (``availableNow``).
 
@@ -114,20 +128,13 @@ def run_card_feed_stream(spark: SparkSession, landing: str, out: str, checkpoint
     """
     checkpoint = checkpoint or os.path.join(out, "_checkpoint")
     writer = FeedTableWriter(out, monthly)
-    stream = read_landed_lines(spark, landing, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    if max_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < max_batches):
-            query.awaitTermination(0.2)
-        query.stop()
+    stream = stream_files(spark, LINES_SCHEMA, landing, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint), max_batches)
     return out
 
 
 def transaction_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "transactions")).drop("batch_id")
+    return spark.read.parquet(os.path.join(out, "transactions")).drop("batch_id", "written_at")
 
 
 def monthly_spend_table(spark: SparkSession, out: str) -> DataFrame:
@@ -139,7 +146,7 @@ def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def daily_window_counts(transactions: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Per-day transaction counts in event-time windows; transactions behind the watermark are dropped.
+    """Counts per day, feed batch and write in event-time windows; transactions behind the watermark are dropped.
 
     The event time is the transaction's day key when it is a real calendar
     date. The watermark trails the latest day seen by ``lateness``; a
@@ -148,9 +155,9 @@ def daily_window_counts(transactions: DataFrame, lateness: str = "3 days") -> Da
     """
     day = F.try_to_date(F.col("TIMEID"), "yyyyMMdd")
     real = F.date_format(day, "yyyyMMdd") == F.col("TIMEID")
-    timed = transactions.select(F.when(real, day).cast("timestamp").alias("event_time")).where(
-        F.col("event_time").isNotNull())
-    return (timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 day"))
+    timed = transactions.select(F.when(real, day).cast("timestamp").alias("event_time"),
+                                F.col("batch_id").alias("feed_batch"), "written_at").where(F.col("event_time").isNotNull())
+    return (timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 day"), "feed_batch", "written_at")
             .agg(F.count(F.lit(1)).alias("transactions")))
 
 
@@ -159,23 +166,28 @@ def run_feed_daily_window_stream(spark: SparkSession, feed_out: str, out: str, l
     """Stream daily counts from the transaction table that ``run_card_feed_stream`` appends to.
 
     Reading that table (one folder per feed micro-batch) rather than the raw
-    lines means each transaction counts once, from its first delivery. Changed
-    days are upserted per micro-batch; returns the final day table.
+    lines means each transaction counts once, from its first delivery. When the
+    feed stream replays a batch, it writes that batch's rows anew; they are counted
+    apart, and only the last write of each batch enters the result. Changed days
+    are upserted per micro-batch; returns the final day table.
     """
     table_schema = ("TRANSACTION_ID bigint, CUST_CC_NO string, TIMEID string, CUST_SSN bigint, "
-                    "BRANCH_CODE bigint, TRANSACTION_TYPE string, TRANSACTION_VALUE double")
+                    "BRANCH_CODE bigint, TRANSACTION_TYPE string, TRANSACTION_VALUE double, written_at bigint, "
+                    "batch_id bigint")
     transactions = (spark.readStream.schema(table_schema).option("maxFilesPerTrigger", max_files_per_trigger)
-                    .option("recursiveFileLookup", "true").parquet(os.path.join(feed_out, "transactions")))
+                    .parquet(os.path.join(feed_out, "transactions")))
     windows = daily_window_counts(transactions, lateness)
     table = os.path.join(out, "daily_counts")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(F.to_date(F.col("window.start")).alias("day"), "transactions"), table, batch_id)
-
-    query = (windows.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return latest_per_key(spark.read.parquet(table), ["day"])
+        _write_batch(batch.select(F.to_date(F.col("window.start")).alias("day"), "feed_batch", "written_at",
+                                  "transactions"), table, batch_id)
+
+    run_available(windows.writeStream.outputMode("update").foreachBatch(upsert)
+                  .option("checkpointLocation", os.path.join(out, "_checkpoint")))
+    newest = F.max_by("transactions", F.struct("written_at", "batch_id")).alias("transactions")
+    return (spark.read.parquet(table).groupBy("day", "feed_batch").agg(newest)
+            .groupBy("day").agg(F.sum("transactions").alias("transactions")))
 
 
 def new_stream_dir(spark: SparkSession, name: str) -> str:
