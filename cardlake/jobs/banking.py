@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.validate import MONTH2, SSN9, YEAR4, check_param
-from cardlake.plans import banking
+from cardlake.plans import banking, forecast
 from cardlake.plans.cleaning import clean_customers, clean_transactions, month_prefilter
 from cardlake.tables import Tables
 
@@ -30,6 +30,13 @@ def transactions_by_zip_month(spark: SparkSession, tables_dir: str, zip_code: st
                                              zip_code, year, month)
 
 
+def customer_spend_forecast(spark: SparkSession, tables_dir: str, month: str = "201812") -> DataFrame:
+    """What each customer is likely to spend in ``month``, beside what they did spend by now."""
+    year = check_param(month[:4], YEAR4, "year")
+    txn = clean_transactions(Tables(spark, tables_dir).card_txn_raw, ["CUST_SSN", "TIMEID", "TRANSACTION_VALUE"])
+    return forecast.customer_spend_forecast(txn, f"{year}{check_param(month[4:], MONTH2, 'month')}")
+
+
 def customer_details(spark: SparkSession, tables_dir: str, ssn="100000007") -> DataFrame:
     t = Tables(spark, tables_dir)
     ssn_value = int(check_param(ssn, SSN9, "SSN"))

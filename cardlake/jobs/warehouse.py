@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.plans import cleaning, warehouse
 from cardlake.plans import loans as loan_plans
-from cardlake.session import run_dir
+from cardlake.session import checkpointed, run_dir
 from cardlake.sources import files
+from cardlake.sources.catalog import ensure_tables
 from cardlake.tables import Tables
 
 
@@ -140,6 +142,38 @@ def apply_customer_edits(spark: SparkSession, tables_dir: str, out: str | None =
     return written.select(*cleaning.CUSTOMER_COLUMNS)
 
 
+def customer_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the customer table with all its past versions, for questions about what was known when."""
+    t = Tables(spark, tables_dir)
+    return _written_table(spark, warehouse.customer_history(cleaning.clean_customers(t.cust_raw), t.cust_edits),
+                          "customer_history", out)
+
+
+def load_declared_warehouse(spark: SparkSession, tables_dir: str, database: str | None = None, out: str | None = None
+                            ) -> DataFrame:
+    """Load the cleaned feeds into the declared tables; rows that break a rule go to a quarantine table.
+
+    Creates the database and its tables unless they exist; a rerun replaces their
+    rows. Without a name, the database is a new one. Returns where each row went:
+    table_name, row_key, loaded and the columns that broke a rule.
+    """
+    out = out or run_dir(spark, "declared_warehouse")
+    database = database or f"cardlake_{os.path.basename(out)}"
+    t = Tables(spark, tables_dir)
+    ensure_tables(spark, database, os.path.join(out, "tables"))
+    placed = []
+    for name, (rows, key) in warehouse.declared_rows(t.cust_raw, t.branch_raw, t.card_txn_raw).items():
+        rows = checkpointed(rows)
+        rows.where(F.size("broken") == 0).drop("broken").write.insertInto(f"`{database}`.`{name}`", overwrite=True)
+        rejected = os.path.join(out, "quarantine", name)
+        files.write_table(rows.where(F.size("broken") > 0), rejected)
+        for source, broken in ((spark.table(f"`{database}`.`{name}`"), F.array().cast("array<string>")),
+                               (files.read_table(spark, rejected), F.col("broken"))):
+            placed.append(source.select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"),
+                                        (F.size(broken) == 0).alias("loaded"), broken.alias("broken")))
+    return reduce(DataFrame.unionByName, placed)
+
+
 def duplicate_customer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.duplicate_customer_records(Tables(spark, tables_dir).cust_raw)
 

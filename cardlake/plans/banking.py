@@ -194,11 +194,17 @@ def customer_monthly_statements(txn: DataFrame, customers: DataFrame) -> DataFra
 
 
 def customer_spend_profile(txn: DataFrame) -> DataFrame:
-    """Per transacting SSN: counts, activity span, distinct types and cards, and total spend."""
-    return (txn.where(F.col("CUST_SSN").isNotNull()).groupBy("CUST_SSN").agg(
-        F.count(F.lit(1)).alias("transactions"), F.min("TIMEID").alias("first_day"), F.max("TIMEID").alias("last_day"),
+    """Per transacting SSN: counts, activity span, distinct types and cards, and total spend.
+
+    Two distinct counts copy every row they read three times, so they run over one row per type and card.
+    """
+    used = (txn.where(F.col("CUST_SSN").isNotNull()).groupBy("CUST_SSN", "TRANSACTION_TYPE", "CUST_CC_NO").agg(
+        F.count(F.lit(1)).alias("n"), F.min("TIMEID").alias("first"), F.max("TIMEID").alias("last"),
+        sum_cents("TRANSACTION_VALUE").alias("value")))
+    return used.groupBy("CUST_SSN").agg(
+        F.sum("n").alias("transactions"), F.min("first").alias("first_day"), F.max("last").alias("last_day"),
         F.count_distinct("TRANSACTION_TYPE").alias("types"), F.count_distinct("CUST_CC_NO").alias("cards"),
-        sum_cents("TRANSACTION_VALUE").alias("total_value")))
+        sum_cents("value").alias("total_value"))
 
 
 def type_share_by_state(txn: DataFrame, customers: DataFrame) -> DataFrame:

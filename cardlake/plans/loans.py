@@ -98,13 +98,15 @@ def loan_approval_model(loans: DataFrame, test_percent: int = 20, max_iter: int
         (F.col("Application_Status") == "Y").cast("double").alias("label"),
         F.when(_holdout("Application_ID", test_percent), "test").otherwise("train").alias("split"),
     )
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in MODEL_FEATURES]
+    indexer = StringIndexer(inputCols=MODEL_FEATURES, outputCols=[f"{c}_idx" for c in MODEL_FEATURES], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in MODEL_FEATURES],
                             outputCols=[f"{c}_vec" for c in MODEL_FEATURES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in MODEL_FEATURES]
                                 + ["credit_history", "credit_history_missing"], outputCol="features")
     classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01)
-    model = Pipeline(stages=[*indexers, encoder, assembler, classifier]).fit(prepared.where(F.col("split") == "train"))
+    train = prepared.where(F.col("split") == "train").persist()
+    model = Pipeline(stages=[indexer, encoder, assembler, classifier]).fit(train)
+    train.unpersist()
     from pyspark.ml.functions import vector_to_array
 
     scored = model.transform(prepared).select(

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.text import parse_instant, strip_ws
+from cardlake.functions.text import parse_instant, strip_ws, zero_pad
 from cardlake.operators.maintenance import check_constraints, latest_edits, set_fields
 from cardlake.operators.relational import fill_nulls, rename_columns
 from cardlake.plans import cleaning as cleaning_sql
@@ -54,6 +54,24 @@ def check_warehouse_constraints(cust_raw: DataFrame, branch_raw: DataFrame, txn_
             .unionByName(check_constraints(transaction_layout(txn_raw), "transaction", **TRANSACTION_RULES)))
 
 
+def broken_columns(df: DataFrame, rules: dict) -> DataFrame:
+    """``df`` with ``broken``: the columns of each row that are null or too long against the rules, in column order."""
+    def breaks(column: str) -> F.Column:
+        missing = F.col(column).isNull() if column in rules["not_null"] else F.lit(False)
+        limit = rules["max_length"].get(column)
+        return missing if limit is None else missing | F.coalesce(F.length(column) > limit, F.lit(False))
+
+    return df.withColumn("broken", F.array_compact(F.array(*(F.when(breaks(c), F.lit(c)) for c in df.columns))))
+
+
+def declared_rows(cust_raw: DataFrame, branch_raw: DataFrame, txn_raw: DataFrame) -> dict[str, tuple[DataFrame, str]]:
+    """The cleaned rows for each declared table, with the columns that break a rule, and the table's key."""
+    branches = branch_raw.withColumn("BRANCH_ZIP", F.coalesce(zero_pad("BRANCH_ZIP", 5), F.lit("999999")))
+    return {"customer": (broken_columns(cleaning_sql.clean_customers(cust_raw), CUSTOMER_RULES), "SSN"),
+            "branch": (broken_columns(branches.select(*cleaning_sql.BRANCH_COLUMNS), BRANCH_RULES), "BRANCH_CODE"),
+            "transaction": (broken_columns(cleaning_sql.clean_transactions(txn_raw), TRANSACTION_RULES), "TRANSACTION_ID")}
+
+
 class ConstraintViolation(RuntimeError):
     """Raised when a load is blocked because a warehouse rule is broken."""
 
@@ -90,6 +108,31 @@ def apply_customer_edits(customers: DataFrame, edits: DataFrame) -> DataFrame:
     return set_fields(customers, "SSN", winners, EDITABLE_FIELDS)
 
 
+def customer_history(customers: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version of each customer row, with the time from which and until which it held.
+
+    Version 1 is the unedited row. Each request time adds a version that holds all
+    edits up to then; a request without a time counts as the earliest. Edits are
+    first reduced to one row per customer and time, so a customer that is edited
+    very often costs no more rows than it has versions.
+    """
+    def edit(field: str) -> F.Column:
+        return F.max(F.when(F.col("FIELD") == field, F.struct("EDIT_ID", "value")))
+
+    steps = applicable_edits(customers, edits).groupBy("SSN", "REQUESTED_AT").agg(
+        *(edit(field).alias(column) for field, column in EDITABLE_FIELDS.items())).withColumn("step", F.lit(1))
+    first = customers.select(
+        "SSN", F.lit(None).cast(dict(edits.dtypes)["REQUESTED_AT"]).alias("REQUESTED_AT"),
+        *(F.struct(F.lit(None).cast("bigint").alias("EDIT_ID"), F.col(c).alias("value")).alias(c)
+          for c in EDITABLE_FIELDS.values()), F.lit(0).alias("step"))
+    in_time = Window.partitionBy("SSN").orderBy("step", F.col("REQUESTED_AT").asc_nulls_first())
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return first.unionByName(steps).select(
+        "SSN", F.row_number().over(in_time).alias("version"), F.col("REQUESTED_AT").alias("valid_from"),
+        F.lead("REQUESTED_AT").over(in_time).alias("valid_to"),
+        *(F.last(c, ignorenulls=True).over(so_far)["value"].alias(c) for c in CUSTOMER_COLUMNS[1:]))
+
+
 def duplicate_customer_records(cust_raw: DataFrame) -> DataFrame:
     """SSNs sent more than once, with how many distinct versions and the latest update instant.
 
