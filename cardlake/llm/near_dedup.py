@@ -11,8 +11,9 @@ groups, and the smallest id of a group stands for it.
 2. Documents with equal sets collapse to their smallest id. Only that one goes on,
    so thousands of copies cost one signature.
 3. Signatures are cut into bands. Documents that share a band form a bucket.
-   With 32 bands of 7 registers a pair at the threshold of 85 % is missed with a
-   probability below 1 in 100,000, a closer one far more rarely.
+   A band has 7 registers, or fewer for a threshold below 85 %, so that a pair at the
+   threshold (from 31 % on) is missed with a probability below 1 in 100,000, a closer one
+   far more rarely.
 4. In each bucket, every member is compared with one central member instead of
    with all others: first by the Jaccard similarity that the registers estimate,
    corrected for chance collisions, then exactly. Between members that this leaves
@@ -25,6 +26,7 @@ groups, and the smallest id of a group stands for it.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +43,7 @@ BAND_REGISTERS = 7
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 PERCENT = 85
+MISSED = 1e-5  # how often a pair at the threshold may share no band
 RARE = 10  # a shingle is rare when at most so many of the documents in question have it
 
 _RNG = np.random.default_rng(77)
@@ -71,10 +74,17 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     return ((zeros << MANTISSA_BITS) | mantissa.astype(np.int64)).astype(np.uint16)
 
 
-def band_keys(rows: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band for each row of registers."""
-    bands = rows.reshape(-1, BAND_REGISTERS).astype(np.uint64)
-    keys = combine(bands.ravel(), list(range(BAND_REGISTERS)))[::BAND_REGISTERS].reshape(len(rows), BANDS)
+def band_length(percent: int) -> int:
+    """Registers per band: as many as keep the pairs missed at the threshold below ``MISSED``, up to BAND_REGISTERS."""
+    if percent >= PERCENT:
+        return BAND_REGISTERS
+    return max(1, int(math.log(1 - MISSED ** (1 / BANDS)) / math.log(max(percent, 1) / 100)))
+
+
+def band_keys(rows: np.ndarray, length: int = BAND_REGISTERS) -> np.ndarray:
+    """One 64-bit key per band of ``length`` registers for each row of registers."""
+    bands = rows[:, :BANDS * length].astype(np.uint64)
+    keys = combine(bands.ravel(), list(range(length)))[::length].reshape(len(rows), BANDS)
     return mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
@@ -88,28 +98,31 @@ def estimated_jaccard(equal: np.ndarray) -> np.ndarray:
     return (equal / REGISTERS - chance) / (1 - chance)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, end, data, offsets in text_blocks(batch, "text"):
-            sets = shingle_sets(*word_hashes(data, offsets))
-            some = [i for i, s in enumerate(sets) if len(s)]
-            signature: list = [None] * len(sets)
-            keys: list = [None] * len(sets)
-            if some:
-                rows = registers([sets[i] for i in some])
-                for i, row, bands in zip(some, rows, band_keys(rows)):
-                    signature[i], keys[i] = row.tobytes(), bands
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[first:end], pa.array(list(map(len, sets)), pa.int64()),
-                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]),
-                 pa.array(signature, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "registers", "bands"])
-
-
-def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: size and digest of its shingle set, its registers and its band keys."""
+def _signatures(length: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_blocks(batch, "text"):
+                sets = shingle_sets(*word_hashes(data, offsets))
+                some = [i for i, s in enumerate(sets) if len(s)]
+                signature: list = [None] * len(sets)
+                keys: list = [None] * len(sets)
+                if some:
+                    found = registers([sets[i] for i in some])
+                    for i, row, bands in zip(some, found, band_keys(found, length)):
+                        signature[i], keys[i] = row.tobytes(), bands
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id")[first:end], pa.array(list(map(len, sets)), pa.int64()),
+                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]),
+                     pa.array(signature, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "set_key", "registers", "bands"])
+
+    return rows
+
+
+def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Per document: size and digest of its shingle set, its registers and its band keys for a threshold."""
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_key binary, registers binary, bands array<long>")
+        _signatures(band_length(percent)), "doc_id long, n_shingles long, set_key binary, registers binary, bands array<long>")
 
 
 def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     one to four words is one shingle. Null, empty and blank texts have no shingles
     and stay alone.
     """
-    marked = checkpointed(signatures(docs))
+    marked = checkpointed(signatures(docs, percent))
     first = checkpointed(marked.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id")))
     distinct = marked.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     keyed = distinct.select("doc_id", F.explode("bands").alias("band"))

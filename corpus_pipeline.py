@@ -18,6 +18,9 @@ from cardlake.llm.quality_rules import judge_quality
 from cardlake.llm.storage import stored
 from cardlake.tables import read_table
 
+# Documents that share this much of their five-word shingles, in percent of all that either has, are near-duplicates.
+SIMILAR_PERCENT = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
@@ -31,7 +34,7 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
+    kept = near_duplicate_groups(docs, SIMILAR_PERCENT).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 

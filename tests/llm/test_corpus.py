@@ -99,6 +99,20 @@ def test_links_in_a_large_group_of_loosely_similar_texts(spark, monkeypatch, rar
     assert {r.doc_id: r.component_id for r in found.collect()} == group
 
 
+def test_one_of_each_pair_stays_from_four_fifths_similarity_on(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(60):
+        words = sentence(rng, 104).split()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:93 + i % 2] + sentence(rng, 11 - i % 2).split()))]
+    similar = [100 * len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for (_, a), (_, b) in zip(rows[::2], rows[1::2])]
+    assert 80 <= min(similar) and max(similar) < 85
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, frame, "").collect()} == set(range(0, 120, 2))
+    for percent in range(31, 86):
+        assert (1 - (percent / 100) ** near_dedup.band_length(percent)) ** near_dedup.BANDS < 1e-5
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     rng = random.Random(5)
     texts = [None, "", " \x0b ", "a b", "# | a\na\nb\n\na\n", " ".join(rng.choice("abc") for _ in range(200)),
