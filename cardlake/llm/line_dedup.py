@@ -4,6 +4,10 @@ For each host, the pages that contain a line are divided by all pages of the
 host. Lines above a ratio are boilerplate and are dropped from every page of the
 host. Pages with the same text count once, so a page that was crawled many times
 does not turn its own lines into boilerplate.
+
+The ratio is one page in twenty. Menus and footers often belong to one section or
+template of a site, and so stand on a tenth of its pages or less, while a sentence
+that somebody wrote for one page hardly ever returns on one in twenty others.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.storage import stored
 
-MAX_RATIO = 0.1
+MAX_RATIO = 0.05
 MIN_PAGES = 5
 
 

@@ -151,6 +151,14 @@ def test_boilerplate_goes_and_text_stays(spark):
     assert out[3] == "own text 3\n" and out[99] is None and out[98] == "menu" and out[100] == "crawled often"
 
 
+def test_a_line_on_about_a_tenth_of_the_pages_goes_on_every_host(spark):
+    rows = [(1000 * h + i, f"own text {i}" + ("\nsection menu" if i < 8 + h else "") + ("\nquoted" if i < 4 else ""), f"host {h}")
+            for h in range(6) for i in range(100)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    out = [r.text for r in line_dedup.drop_boilerplate(frame).collect()]
+    assert not any("section menu" in text for text in out) and sum("quoted" in text for text in out) == 24
+
+
 def test_benchmark_passages_are_found_despite_two_changed_words(spark):
     rng = random.Random(2)
     items = [(i, sentence(rng, 30)) for i in range(5)]
