@@ -5,8 +5,8 @@ format. They are the seeds of a bootstrap: the two words before a seed are a
 lexical pattern, and patterns and the words that follow them form a graph. A
 pattern scores by the share of its occurrences that known identifiers follow; an
 identifier-like word (one with a digit) becomes known with the score of the best
-pattern before it. After a few rounds, words after high-scoring patterns count as
-identifiers too, whatever their format. Common phrases score low, as ordinary
+pattern before it, and then supports the other patterns that it follows. After a few
+rounds, words after high-scoring patterns count as identifiers too, whatever their format. Common phrases score low, as ordinary
 words follow them most of the time.
 """
 
@@ -75,14 +75,22 @@ def format_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _word_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per word but the first two of a text: text, hash of the two words before, hash, start and end."""
+def _word_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """Running hash of the bytes and, per word but the first two of a text: text, hash of the two words before, start and end."""
     starts, ends, first = word_bounds(data, offsets)
-    hashes = range_hashes(prefix_hashes(byte_values(data)), starts, ends) if len(data) else np.zeros(0, np.uint64)
+    prefix = prefix_hashes(byte_values(data))
+    hashes = range_hashes(prefix, starts, ends) if len(data) else np.zeros(0, np.uint64)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     pattern = combine(hashes, [0, 1])[:max(len(hashes) - 2, 0)]
     at = np.flatnonzero(text[2:] == text[:-2]) if len(text) > 2 else np.zeros(0, np.int64)
-    return text[at + 2], pattern[at], hashes[at + 2], starts[at + 2], ends[at + 2]
+    return prefix, (text[at + 2], pattern[at], starts[at + 2], ends[at + 2])
+
+
+def _without_punctuation(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Where words end without up to two punctuation marks after them."""
+    for _ in range(2):
+        stop = stop - (_IS_PUNCTUATION[data[stop - 1]] & (stop - start > 1))
+    return stop
 
 
 def _find_formats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,9 +105,11 @@ def _find_formats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 # Enough text before the seed for two words of usual length, and the word that it starts.
                 head = text[max(0, start - 100):start]
                 data = np.frombuffer((head + text[start:start + 100].split(None, 1)[0]).encode(), np.uint8)
-                _, pattern, word, _, _ = _word_table(data, np.array([0, len(data)]))
-                if len(pattern):
-                    last, first_word = (int(x[-1:].view(np.int64)[0]) for x in (pattern, word))
+                prefix, (_, *last_word) = _word_table(data, np.array([0, len(data)]))
+                if len(last_word[0]):
+                    pattern, begin, stop = (x[-1:] for x in last_word)
+                    word = range_hashes(prefix, begin, _without_punctuation(data, begin, stop))
+                    last, first_word = (int(x.view(np.int64)[0]) for x in (pattern, word))
                     edges.append({"pattern": last, "word": first_word, "value": text[start:end]})
             seeds.append(edges)
         yield pa.RecordBatch.from_arrays(
@@ -108,51 +118,70 @@ def _find_formats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ["doc_id", "spans", "seeds"])
 
 
-def _followers(wanted):
-    """Rows for the words after a wanted pattern: each identifier-like one, and counts of the others."""
+def _identifiers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every identifier-like word with the pattern before it and its place in the document."""
+    for batch in batches:
+        for begin, _, data, offsets in text_blocks(batch, "text"):
+            prefix, table = _word_table(data, offsets)
+            digits = np.r_[0, np.cumsum(_IS_DIGIT[data])]
+            text, pattern, start, stop = (x[digits[table[3]] > digits[table[2]]] for x in table)
+            if not len(text):
+                continue
+            stop = _without_punctuation(data, start, stop)
+            characters = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
+            base = characters[offsets[text]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pattern.view(np.int64)), pa.array(range_hashes(prefix, start, stop).view(np.int64)),
+                 batch.column("doc_id").take(pa.array(text + begin)), pa.array(characters[start] - base),
+                 pa.array(characters[stop] - base)], ["pattern", "word", "doc_id", "start", "end"])
+
+
+def _ordinary_words(wanted):
+    """Rows with the number of words without a digit that follow a wanted pattern."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, data, offsets in text_blocks(batch, "text"):
-                table = _word_table(data, offsets)
-                text, pattern, word, start, stop = (x[may_contain(wanted.value, table[1])] for x in table)
-                if not len(text):
-                    continue
+            for _, _, data, offsets in text_blocks(batch, "text"):
+                _, table = _word_table(data, offsets)
+                _, pattern, start, stop = (x[may_contain(wanted.value, table[1])] for x in table)
                 digits = np.r_[0, np.cumsum(_IS_DIGIT[data])]
-                characters = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
-                like = digits[stop] > digits[start]
-                others, count = np.unique(pattern[~like], return_counts=True)
-                text, start, stop = text[like], start[like], stop[like]
-                for _ in range(2):
-                    stop = stop - (_IS_PUNCTUATION[data[stop - 1]] & (stop - start > 1))
-                base = characters[offsets[text]]
-                blank = pa.nulls(len(others), pa.int64())
-
-                def column(values: np.ndarray) -> pa.Array:
-                    return pa.concat_arrays([pa.array(values.astype(np.int64)), blank])
-
-                ids = batch.column("doc_id").take(pa.array(text + begin))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.r_[pattern[like], others].view(np.int64)), column(word[like].view(np.int64)),
-                     pa.concat_arrays([ids, pa.nulls(len(others), ids.type)]),
-                     column(characters[start] - base), column(characters[stop] - base),
-                     pa.array(np.r_[np.ones(len(text), np.int64), count])],
-                    ["pattern", "word", "doc_id", "start", "end", "n"])
+                found, count = np.unique(pattern[digits[stop] == digits[start]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count.astype(np.int64))],
+                                                 ["pattern", "ordinary"])
 
     return rows
 
 
+def _pattern_graph(docs: DataFrame, identifiers: DataFrame, seeds: DataFrame, min_seeds: int) -> DataFrame:
+    """Patterns and the identifier-like words after them: pattern, word, n, seeds and ordinary.
+
+    ``n`` counts the pair, ``seeds`` the pattern's different seed values, and
+    ``ordinary`` the other words after it. It has every pattern that enough
+    identifiers can support, with or without a seed, so each round of scoring
+    reaches the contexts of the identifiers that the one before it found.
+    """
+    edges = stored(identifiers.groupBy("pattern", "word").agg(F.count("*").alias("n")), "pattern_words")
+    values = seeds.select("pattern", "value").distinct().groupBy("pattern").agg(F.count("*").alias("seeds"))
+    patterns = stored(edges.groupBy("pattern").agg(F.count("*").alias("words")).join(values, "pattern", "left")
+                      .where(F.greatest("words", "seeds") >= min_seeds).select("pattern", "seeds"), "patterns")
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(patterns, "pattern"))
+    ordinary = (docs.mapInArrow(_ordinary_words(wanted), "pattern long, ordinary long")
+                .groupBy("pattern").agg(F.sum("ordinary").alias("ordinary")))
+    counted = patterns.join(ordinary, "pattern", "left").select(
+        "pattern", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("seeds", "ordinary")))
+    return stored(edges.join(counted, "pattern"), "pattern_graph")
+
+
 def _score_patterns(graph: DataFrame, seeds: DataFrame, rounds: int, min_score: float, min_seeds: int) -> DataFrame:
     """Patterns that reach ``min_score`` and stand before ``min_seeds`` different identifiers, with their scores."""
-    edges = graph.groupBy("pattern", "word").agg(F.sum("n").alias("n"), F.max("seeds").alias("seeds"))
-    known = seeds.select("word", F.lit(1.0).alias("trust")).distinct()
+    certain = stored(seeds.select("word", F.lit(1.0).alias("trust")).distinct(), "seed_words")
+    known = certain
     for _ in range(rounds):
-        scores = stored(edges.join(known, "word", "left").groupBy("pattern").agg(
-            (F.sum(F.col("n") * F.coalesce("trust", F.lit(0.0))) / F.sum("n")).alias("score"),
-            F.greatest(F.count("trust"), F.max("seeds")).alias("support")).where((F.col("score") >= min_score) & (F.col("support") >= min_seeds)),
-            "pattern_scores")
-        learnt = edges.where("word is not null").join(scores, "pattern").select("word", F.col("score").alias("trust"))
-        known = learnt.unionByName(seeds.select("word", F.lit(1.0).alias("trust"))).groupBy("word").agg(
-            F.max("trust").alias("trust"))
+        scores = stored(graph.join(known, "word", "left").groupBy("pattern").agg(
+            (F.sum(F.col("n") * F.coalesce("trust", F.lit(0.0))) / (F.sum("n") + F.max("ordinary"))).alias("score"),
+            F.greatest(F.count("trust"), F.max("seeds")).alias("support"))
+            .where((F.col("score") >= min_score) & (F.col("support") >= min_seeds)), "pattern_scores")
+        learnt = graph.join(scores, "pattern").select("word", F.col("score").alias("trust"))
+        known = learnt.unionByName(certain).groupBy("word").agg(F.max("trust").alias("trust"))
     return scores
 
 
@@ -169,13 +198,10 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, min_score: float =
     base = stored(docs.mapInArrow(_find_formats, f"doc_id {kind}, spans {SPANS_TYPE}, "
                                                  "seeds array<struct<pattern: long, word: long, value: string>>"), "format_spans")
     seeds = base.select(F.explode("seeds").alias("seed")).select("seed.*")
-    patterns = stored(seeds.select("pattern", "value").distinct().groupBy("pattern").agg(F.count("*").alias("seeds"))
-                      .where("seeds > 1"), "patterns")
-    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(patterns, "pattern"))
-    graph = stored(docs.mapInArrow(_followers(wanted), f"pattern long, word long, doc_id {kind}, start long, end long, n long")
-                   .join(patterns, "pattern"), "pattern_graph")
-    trusted = _score_patterns(graph, seeds, rounds, min_score, min_seeds)
-    new = (graph.where("word is not null").join(trusted, "pattern")
+    identifiers = stored(docs.mapInArrow(_identifiers, f"pattern long, word long, doc_id {kind}, start long, end long"),
+                         "identifiers")
+    trusted = _score_patterns(_pattern_graph(docs, identifiers, seeds, min_seeds), seeds, rounds, min_score, min_seeds)
+    new = (identifiers.join(trusted, "pattern")
            .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
                F.col("start"), F.col("end")))).alias("new")))
     free = F.filter("new", lambda n: ~F.exists("spans", lambda s: (s["start"] < n["end"]) & (n["start"] < s["end"])))

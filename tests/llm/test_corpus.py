@@ -196,6 +196,20 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     assert [s.kind for s in out[24].spans] == ["card", "ip"]
 
 
+def test_identifiers_found_by_context_reveal_further_contexts(spark):
+    # All names and numbers here are made up for the test.
+    rows = [(i, f"please call hotline number +1 (555) 010-{1000 + i} today") for i in range(8)]
+    rows += [(20 + i, f"our hotline number K{i}-77, is new") for i in range(4)]
+    rows += [(30 + i, f"ask for member code K{i}-77 there") for i in range(4)] + [(40, "with member code Q9-31 only")]
+    rows += [(50, "now under desk line +1 (555) 010-2000 again"), (55, "now under desk line Z5-08 again")]
+    rows += [(51 + i, f"now under desk line K{i}-77 again") for i in range(3)]
+    rows += [(60 + i, f"there were about {i}0 of them") for i in range(5)]
+    out = {r.doc_id: r.discovered for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [(s.start, s.end) for s in out[40]] == [(17, 22)] and [(s.start, s.end) for s in out[55]] == [(20, 25)]
+    assert all(len(out[i]) == 1 for i in (*range(20, 24), *range(30, 34), 51, 52, 53))
+    assert not any(out[i] for i in (*range(8), 50, *range(60, 65)))
+
+
 def test_held_out_languages_and_toxicity(spark):
     rng = random.Random(8)
     stems = {"aa": "thing ouring whell", "bb": "chung sterei gebau", "cc": "ción mente ado"}
