@@ -7,7 +7,8 @@ does not turn its own lines into boilerplate.
 
 The ratio is one page in twenty. Menus and footers often belong to one section or
 template of a site, and so stand on a tenth of its pages or less, while a sentence
-that somebody wrote for one page hardly ever returns on one in twenty others.
+that somebody wrote for one page hardly ever returns on one in twenty others. On a
+small site this can be a single page, so a line must also stand on three pages.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cardlake.llm.storage import stored
 
 MAX_RATIO = 0.05
-MIN_PAGES = 5
+MIN_PAGES = 3
 
 
 def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO,

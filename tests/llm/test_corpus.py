@@ -159,6 +159,13 @@ def test_a_line_on_about_a_tenth_of_the_pages_goes_on_every_host(spark):
     assert not any("section menu" in text for text in out) and sum("quoted" in text for text in out) == 24
 
 
+def test_the_menu_of_a_site_with_four_pages_goes(spark):
+    rows = [(i, f"menu\nown text {i}" + ("\nquoted" if i < 2 else ""), "small") for i in range(4)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    out = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(frame).collect()}
+    assert out == {0: "own text 0\nquoted", 1: "own text 1\nquoted", 2: "own text 2", 3: "own text 3"}
+
+
 def test_benchmark_passages_are_found_despite_two_changed_words(spark):
     rng = random.Random(2)
     items = [(i, sentence(rng, 30)) for i in range(5)]
