@@ -33,9 +33,16 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_duplicate_groups(docs, SIMILAR_PERCENT).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near-duplicates, and one of rows that repeat an id with its text.
+
+    Documents without an id all stay, as no group can name them.
+    """
+    named = docs.where("doc_id is not null")
+    repeated = stored(named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated_ids")
+    once = named.join(repeated, "doc_id", "left_anti").unionByName(
+        named.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    kept = near_duplicate_groups(once, SIMILAR_PERCENT).where("kept").select("doc_id")
+    return once.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -113,6 +113,15 @@ def test_one_of_each_pair_stays_from_four_fifths_similarity_on(spark):
         assert (1 - (percent / 100) ** near_dedup.band_length(percent)) ** near_dedup.BANDS < 1e-5
 
 
+def test_documents_without_an_id_stay_and_repeated_rows_go(spark):
+    rng = random.Random(6)
+    a, b, c = (sentence(rng, 40) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, c), (None, a)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    out = corpus_pipeline.keep_one_of_each(spark, frame, "").collect()
+    assert sorted(map(tuple, out), key=str) == sorted([(1, a), (3, b), (None, c), (None, a)], key=str)
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     rng = random.Random(5)
     texts = [None, "", " \x0b ", "a b", "# | a\na\nb\n\na\n", " ".join(rng.choice("abc") for _ in range(200)),
