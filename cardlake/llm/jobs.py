@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import (bpe, decontamination, language_id, line_dedup, near_dedup, pii, quality_rules, suffix_dedup,
-                          toxicity, url_filter)
+from cardlake.llm import (bpe, decontamination, language_id, license_scan, line_dedup, near_dedup, pii, quality_rules,
+                          suffix_dedup, toxicity, url_filter)
 from cardlake.tables import read_table
 
 
@@ -92,3 +92,21 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_dedup.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes; base_labels and the places are those of literal license names."""
+    found = license_scan.find_notices(read_table(spark, tables_dir, "documents"))
+    names = [n.phrase for n in license_scan.LICENSE_NAMES]
+    base = F.filter("notices", lambda n: n["phrase"].isin(names) & (n["edits"] == 0))
+    # A literal name also fits the misspelt form of the same phrase; its place counts once.
+    placed = found.withColumn("base", F.array_distinct(F.transform(base, lambda n: F.struct(n["label"], n["word"]))))
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(notices["label"])), ",")
+
+    likeness = F.transform("notices", lambda n: 1 - n["edits"] / F.length(n["phrase"]))
+    return placed.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(F.col("base")["word"]).alias("first_word"),
+        F.array_max(F.col("base")["word"]).alias("last_word"), labels(F.col("base")).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"), F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"))
