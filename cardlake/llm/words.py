@@ -86,6 +86,13 @@ def range_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((prefix[ends] - prefix[starts]) * down[starts])
 
 
+def gap_hashes(values: np.ndarray) -> tuple[np.uint64, np.ndarray]:
+    """The hash of all values, and for each place the hash of the values without the one there."""
+    prefix = prefix_hashes(mix(values))
+    without = prefix[:-1] + (prefix[-1] - prefix[1:]) * np.uint64(_BASE_INVERSE)
+    return mix(prefix[-1:])[0], mix(without)
+
+
 def byte_values(data: np.ndarray) -> np.ndarray:
     """A fixed random 64-bit value for each byte, the same for both cases of A-Z."""
     return _BYTE_VALUES[data]
