@@ -53,10 +53,10 @@ def _edges(spelled: DataFrame) -> DataFrame:
     Columns: depth, node (the letters up to there), letter, child, ahead_i (bits for what follows the
     child in each word), and, if just one word passes the child, its id and the hash of what follows.
 
-    A word is entered from its first half on. Near words are at most one letter longer, so all of
-    them are there where a word's search starts.
+    Nodes from the letter before a word's start on know the word. Near words are at most one letter
+    longer and start at most one letter later, so all of them are known where a search starts.
     """
-    steps = spelled.select("s", "id", F.explode(F.sequence("start", F.length("s"))).alias("to"))
+    steps = spelled.select("s", "id", F.explode(F.sequence(F.col("start") - 1, F.length("s"))).alias("to"))
     rest = _rest(F.col("s"), F.col("to") + 1)
     children = steps.select(F.substring("s", F.lit(1), F.col("to")).alias("child"), "id", rest.alias("rest")).groupBy("child").agg(
         F.count("*").alias("words"), F.min("id").alias("id"), F.min("rest").alias("rest"),
