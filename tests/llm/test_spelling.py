@@ -70,3 +70,9 @@ def test_very_long_words_and_empty_tables(spark):
     assert sorted(r[1:3] for r in found(docs)) == sorted([(4, 3), (2, 1), (2, 1), (2, 1)])
     assert found(docs.limit(0)) == set()
     assert found(docs.select(F.lit(None).cast("string").alias("text"))) == set()
+
+
+@pytest.mark.parametrize("pair", [("abcdefg", "abcdefgh"), ("abcdefgh", "abcdefghi"), ("bcdefgh", "abcdefgh"), ("abcdefg", "abxcdefg")])
+def test_two_words_alone(spark, pair):
+    docs = spark.createDataFrame([(" ".join(pair * 2),)], "text string")
+    assert {r[:3] for r in found(docs)} == {(w, 2, 1) for w in pair}
