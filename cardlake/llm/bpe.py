@@ -35,6 +35,7 @@ from cardlake.llm.words import mix, prefix_hashes, range_hashes, text_blocks
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 CACHED_WORDS = 300_000
 CACHED_ARCS = 300_000
+BLOCK_BYTES = 1 << 18  # text encoded at a time; small, as worker processes keep the memory of their largest block
 
 OUTPUTS = {"token_ids": "array<int>", "decoded": "string", "n_tokens": "long", "ids_sha256": "string",
            "decoded_sha256": "string"}
@@ -170,7 +171,7 @@ class Codec:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.known, self.slot_of = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # word hashes in order, and their slots
         self.starts, self.sizes = np.zeros(CACHED_WORDS, np.int64), np.zeros(CACHED_WORDS, np.int64)
         self.tokens, self.used = np.zeros(4 * CACHED_WORDS, np.int32), 0
 
@@ -207,21 +208,26 @@ class Codec:
         ends = np.append(starts[1:], len(points))
         hashes = range_hashes(prefix_hashes(mix(points.astype(np.uint64) + np.uint64(1))), starts, ends)
         different, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.slots) + len(different) > len(self.starts):
+        if len(self.known) + len(different) > len(self.starts):
             self._forget()
             if len(different) > len(self.starts):
                 self.starts, self.sizes = np.zeros(len(different), np.int64), np.zeros(len(different), np.int64)
-        slots = list(map(self.slots.get, different.tolist()))
-        for i in [i for i, slot in enumerate(slots) if slot is None]:
-            at = first[i]
+        places = np.searchsorted(self.known, different)
+        new = np.ones(len(different), bool)
+        inside = places < len(self.known)
+        new[inside] = self.known[places[inside]] != different[inside]
+        made = np.arange(len(self.known), len(self.known) + np.count_nonzero(new), dtype=np.int32)
+        for slot, at in zip(made.tolist(), first[new].tolist()):
             ids = self.automaton.encode_word(text[starts[at]:ends[at]].encode())
             if self.used + len(ids) > len(self.tokens):
                 self.tokens = np.concatenate([self.tokens, np.zeros(len(self.tokens) + len(ids), np.int32)])
-            slot = slots[i] = self.slots[int(different[i])] = len(self.slots)
             self.starts[slot], self.sizes[slot] = self.used, len(ids)
             self.tokens[self.used:self.used + len(ids)] = ids
             self.used += len(ids)
-        return np.array(slots, np.int64)[which]
+        if len(made):
+            self.known = np.insert(self.known, places[new], different[new])
+            self.slot_of = np.insert(self.slot_of, places[new], made)
+        return self.slot_of[np.searchsorted(self.known, different)][which]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
@@ -290,7 +296,7 @@ def tokenize(docs: DataFrame, outputs: list[str] = ("token_ids",), vocabulary_pa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            for first, end, _, _ in text_blocks(batch, "text"):
+            for first, end, _, _ in text_blocks(batch, "text", BLOCK_BYTES):
                 texts = pc.fill_null(batch.column("text")[first:end], "").to_pylist()
                 made: dict[str, list] = {name: [] for name in outputs}
                 for ids in codec.encode(texts):
