@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.json import json_integer, json_number
-from cardlake.session import spread
+from cardlake.session import checkpointed, spread
 
 CHARACTER_PAGE_SCHEMA = (
     "info struct<count: bigint, pages: bigint, next: string, prev: string>, "
@@ -22,8 +22,8 @@ CHARACTER_PAGE_SCHEMA = (
 
 
 def successful_pages(pages: DataFrame, id_col: str) -> DataFrame:
-    """One row per (id, page) from its status-200 fetch; repeated fetches are identical copies."""
-    return spread(pages.where(F.col("status") == 200).select(id_col, "page", "body")).distinct()
+    """Each page's status-200 fetch; a page is fetched again only after a failure, so there is one at most."""
+    return spread(pages.where(F.col("status") == 200).select(id_col, "page", "body"))
 
 
 def read_api_until_last(char_pages: DataFrame) -> DataFrame:
@@ -61,23 +61,31 @@ def episode_count_range(char_pages: DataFrame, species: str = "Human", status: s
         F.coalesce("_hi", F.lit(0)).cast("int").alias("max_episodes"))
 
 
-def read_counted_api(vitals_pages: DataFrame) -> DataFrame:
-    """Vitals records from pages 1 to ``total_pages`` of each source (read from its page 1).
+def counted_records(vitals_pages: DataFrame) -> DataFrame:
+    """The JSON objects in ``data`` on pages 1 to ``total_pages`` of each source (read from its page 1).
 
-    Bodies are parsed to VARIANT so JSON types can be checked: only object
-    elements of ``data`` are records, a diagnosis id must be a JSON integer and
-    a temperature a JSON number (quoted numbers and booleans give null).
+    Columns: source_id, page, record_no (the place in ``data`` from 1, other elements
+    counted too) and record (VARIANT, so JSON types can be checked).
     """
     pages = successful_pages(vitals_pages, "source_id").select(
         "source_id", "page", F.try_parse_json("body").alias("doc"))
     totals = pages.where(F.col("page") == 1).select(
         "source_id", F.try_variant_get("doc", "$.total_pages", "bigint").alias("_total"))
     read = pages.join(totals, "source_id").where((F.col("page") >= 1) & (F.col("page") <= F.col("_total")))
-    elements = read.select("source_id", "page",
-                           F.explode(F.try_variant_get("doc", "$.data", "array<variant>")).alias("e"))
-    e = F.col("e")
-    objects = elements.where(F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
-    return objects.select(
+    elements = read.select("source_id", "page", F.posexplode(F.try_variant_get("doc", "$.data", "array<variant>"))
+                           .alias("_place", "record"))
+    return elements.where(F.coalesce(F.schema_of_variant("record").startswith("OBJECT"), F.lit(False))).select(
+        "source_id", "page", (F.col("_place") + 1).alias("record_no"), "record")
+
+
+def read_counted_api(vitals_pages: DataFrame) -> DataFrame:
+    """The vitals records of each source.
+
+    A diagnosis id must be a JSON integer and a temperature a JSON number (quoted
+    numbers and booleans give null).
+    """
+    e = F.col("record")
+    return counted_records(vitals_pages).select(
         "source_id", "page",
         F.try_variant_get(e, "$.id", "bigint").alias("record_id"),
         F.try_variant_get(e, "$.doctor.name", "string").alias("doctor_name"),
@@ -86,6 +94,52 @@ def read_counted_api(vitals_pages: DataFrame) -> DataFrame:
         F.try_variant_get(e, "$.vitals.pulse", "bigint").alias("pulse"))
 
 
+def flatten_records(records: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per field of each VARIANT ``record``, whatever fields it has and however deep they lie.
+
+    Objects are opened level by level until none is left; the number of levels
+    follows from the data. Columns: ``keys``, field (the names on its path, joined by
+    dots), kind (string, number, boolean or array), number and text (an array as
+    JSON). Null values and empty objects give no row.
+    """
+    spark, flat = records.sparkSession, None
+    level = records.select(*keys, F.lit("").alias("path"), F.col("record").alias("value"))
+    while flat is None or not level.isEmpty():
+        opened = level.lateralJoin(spark.tvf.variant_explode(F.col("value").outer()).select("key", F.col("value").alias("inner")))
+        found = checkpointed(opened.select(*keys, F.concat("path", "key").alias("field"), F.col("inner").alias("value"),
+                                           F.schema_of_variant("inner").alias("type")).where("type <> 'VOID'"))
+        is_object = F.col("type").startswith("OBJECT")
+        flat = found.where(~is_object) if flat is None else flat.unionByName(found.where(~is_object))
+        level = found.where(is_object).select(*keys, F.concat("field", F.lit(".")).alias("path"), "value")
+    kind = (F.when(F.col("type") == "STRING", "string").when(F.col("type") == "BOOLEAN", "boolean")
+            .when(F.col("type").startswith("ARRAY"), "array").otherwise("number"))
+    return flat.withColumn("kind", kind).select(
+        *keys, "field", "kind", F.when(F.col("kind") == "number", F.try_variant_get("value", "$", "double")).alias("number"),
+        F.when(F.col("kind") == "array", F.to_json("value")).when(F.col("kind") != "number", F.try_variant_get("value", "$", "string"))
+        .alias("text"))
+
+
+def records_with_diagnosis(vitals_pages: DataFrame, diagnosis: int) -> DataFrame:
+    """The records whose diagnosis id is that JSON number; text, null, or a missing diagnosis never match."""
+    return counted_records(vitals_pages).where(json_number("record", "$.diagnosis.id") == diagnosis)
+
+
+def one_column_per_field(fields: DataFrame, keys: list[str]) -> DataFrame:
+    """Flattened records as a wide table of text, with a column for each field that any record has.
+
+    Dots become underscores. Columns whose names then differ in case at most are numbered.
+    """
+    names = [r.field for r in fields.select("field").distinct().orderBy("field").collect()]  # the API's layout, not its data
+    wide = fields.groupBy(*keys).pivot("field", names).agg(F.first(F.coalesce("text", F.col("number").cast("string"))))
+    taken: dict[str, int] = {k.lower(): 1 for k in keys}
+    columns = []
+    for name in names:
+        plain = name.replace(".", "_")
+        taken[plain.lower()] = taken.get(plain.lower(), 0) + 1
+        columns.append(plain if taken[plain.lower()] == 1 else f"{plain}_{taken[plain.lower()]}")
+    return wide.toDF(*keys, *columns)
+
+
 def temperature_range(vitals_pages: DataFrame) -> DataFrame:
     """Lowest and highest temperature, truncated to integers, per source, doctor and diagnosis."""
     records = read_counted_api(vitals_pages).where(
@@ -105,7 +159,7 @@ def api_fetches(char_pages: DataFrame, vitals_pages: DataFrame) -> DataFrame:
 
 def landed_pages(fetches: DataFrame) -> DataFrame:
     """Successful fetches to land: api, source_id, page and the body unchanged."""
-    return fetches.where(F.col("status") == 200).select("api", "source_id", "page", "body").distinct()
+    return fetches.where(F.col("status") == 200).select("api", "source_id", "page", "body")
 
 
 def failed_fetches(fetches: DataFrame) -> DataFrame:
