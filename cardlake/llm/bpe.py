@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from cardlake.llm.words import mix, prefix_hashes, range_hashes, text_blocks
+from cardlake.llm.words import gives_memory_back, mix, prefix_hashes, range_hashes, text_blocks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 CACHED_WORDS = 300_000
@@ -293,6 +293,7 @@ def tokenize(docs: DataFrame, outputs: list[str] = ("token_ids",), vocabulary_pa
     decodes = any(name.startswith("decoded") for name in outputs)
     kinds = {"token_ids": pa.list_(pa.int32()), "n_tokens": pa.int64()}
 
+    @gives_memory_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:

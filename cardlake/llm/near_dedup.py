@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.graph import connected_components
-from cardlake.llm.words import combine, mix, shingle_sets, text_blocks, word_hashes
+from cardlake.llm.words import combine, gives_memory_back, mix, shingle_sets, text_blocks, word_hashes
 from cardlake.session import checkpointed
 
 BANDS = 32
@@ -44,6 +44,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 PERCENT = 85
 MISSED = 1e-5  # how often a pair at the threshold may share no band
+CONFIRMED_PAIRS = 32  # pairs whose shingle sets are held at a time
 RARE = 10  # a shingle is rare when at most so many of the documents in question have it
 
 _RNG = np.random.default_rng(77)
@@ -99,6 +100,7 @@ def estimated_jaccard(equal: np.ndarray) -> np.ndarray:
 
 
 def _signatures(length: int):
+    @gives_memory_back
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch, "text"):
@@ -125,6 +127,7 @@ def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         _signatures(band_length(percent)), "doc_id long, n_shingles long, set_key binary, registers binary, bands array<long>")
 
 
+@gives_memory_back
 def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
@@ -136,19 +139,23 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(percent: int):
+    @gives_memory_back
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [[s for _, _, data, offsets in text_blocks(batch, c) for s in shingle_sets(*word_hashes(data, offsets))]
-                     for c in ("text_a", "text_b")]
             keep = []
-            for x, y in zip(*sides):
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            for first in range(0, batch.num_rows, CONFIRMED_PAIRS):
+                pairs = batch.slice(first, CONFIRMED_PAIRS)
+                sides = [[s for _, _, data, offsets in text_blocks(pairs, c) for s in shingle_sets(*word_hashes(data, offsets))]
+                         for c in ("text_a", "text_b")]
+                for x, y in zip(*sides):
+                    both = len(x) + len(y) - len(np.union1d(x, y))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return confirm
 
 
+@gives_memory_back
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, data, offsets in text_blocks(batch, "text"):

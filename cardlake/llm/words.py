@@ -7,7 +7,9 @@ runs over words. Hashes are 64 bits wide and the same on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,22 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _POSITION_FACTORS = _RNG.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
+def gives_memory_back(stage: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """Make a function for ``mapInArrow`` return unused memory to the machine when its task ends.
+
+    Worker processes are kept for later tasks, and an executor can hold several idle ones.
+    """
+    @wraps(stage)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from stage(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+        if trim is not None:
+            trim(0)
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
