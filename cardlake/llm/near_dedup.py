@@ -171,7 +171,7 @@ class _Checker:
     def __init__(self, docs: DataFrame, marked: DataFrame, members: DataFrame, percent: int):
         near = members.select("doc_id").distinct()
         self.percent = percent
-        self.marked = checkpointed(marked.join(near, "doc_id", "left_semi").select("doc_id", "n_shingles", "registers"))
+        self.marked = checkpointed(marked.join(near, "doc_id", "left_semi").select("doc_id", "n_shingles", "registers", "bands"))
         self.texts = checkpointed(docs.select(F.col("doc_id").cast("long"), "text").join(near, "doc_id", "left_semi"))
 
     def _shingles_of(self, members: DataFrame) -> DataFrame:
@@ -199,7 +199,7 @@ class _Checker:
         reach = F.floor(F.col("n_shingles") * (100 - self.percent) / 100) + 1 - F.col("own")
         return checkpointed(
             self.marked.join(members.select("doc_id", "component").distinct(), "doc_id").join(held, "doc_id", "left").select(
-                "doc_id", "component", F.col("n_shingles").alias("n"), F.coalesce("rare", F.lit(0)).alias("rare"),
+                "doc_id", "component", "bands", F.col("n_shingles").alias("n"), F.coalesce("rare", F.lit(0)).alias("rare"),
                 F.slice("shared", F.lit(1), F.greatest(reach, F.lit(0)).cast("int"))["shingle"].alias("rarest")))
 
     def links(self, pairs: DataFrame) -> DataFrame:
@@ -240,7 +240,7 @@ def _open_pairs(members: DataFrame, groups: DataFrame, checker: _Checker) -> Dat
     sets = checker.rare_shingles(around)
 
     def others(df: DataFrame, key: str) -> DataFrame:
-        return df.select(key, *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "n", "rare")))
+        return df.select(key, *(F.col(c).alias(f"other_{c}") for c in df.columns if c != key))
 
     placed = sets.select("doc_id", "component", "n", "rare", F.explode("rarest").alias("shingle"))
     sharing = (placed.join(others(placed, "shingle"), "shingle")
@@ -249,10 +249,13 @@ def _open_pairs(members: DataFrame, groups: DataFrame, checker: _Checker) -> Dat
 
     sized = around.join(sets.drop("component", "rarest"), "doc_id")
     common = F.least(F.col("n") - F.col("rare"), F.col("other_n") - F.col("other_rare"))
+    # Loosely similar texts meet in several bands. Only the first one that they share pairs them.
+    first_band = F.array_intersect("bands", "other_bands")[0]
     apart = (sized.join(others(sized.where("component <> main"), "band"), "band")
              .where((F.col("component") != F.col("other_component"))
                     & ((F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("other_doc_id")))
-                    & (100 * common >= checker.percent * (F.col("n") + F.col("other_n") - common))))
+                    & (100 * common >= checker.percent * (F.col("n") + F.col("other_n") - common))
+                    & (F.col("band") == first_band)))
     pair = "doc_id", F.col("other_doc_id").alias("other")
     return sharing.select(*pair).unionByName(apart.select(*pair))
 
