@@ -98,5 +98,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a passage of the benchmark; a null doc_id stays."""
-    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold a passage of the benchmark.
+
+    Documents are told apart by their text alone, so null and repeated ids do no
+    harm. A null text stays.
+    """
+    texts = docs.select(F.md5("text").alias("doc_id"), "text")
+    leaks = benchmark_matches(texts, benchmark).select(F.col("doc_id").alias("_leaked_text")).distinct()
+    return docs.join(leaks, F.md5("text") == F.col("_leaked_text"), "left_anti")

@@ -32,7 +32,7 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text"
     """
     pages = pages.where(F.col(host).isNotNull() & F.col(text).isNotNull()).select(
         F.col(host).alias("host"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
-    lines = pages.select("host", "page", F.explode(F.split("text", "\n")).alias("line")).where("trim(line) <> ''")
+    lines = pages.select("host", "page", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(r"\S"))
     counts = (lines.select("host", F.xxhash64("line").alias("line"), "page").distinct()
               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
     totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
@@ -44,8 +44,9 @@ def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
                      min_pages: int = MIN_PAGES) -> DataFrame:
     """``pages`` with the boilerplate lines of their host taken out of the text; all rows and columns stay.
 
-    Blank lines are never boilerplate. A null text stays null, and pages without
-    a host keep their text. A page of boilerplate alone ends up with an empty text.
+    Lines without a visible character are never boilerplate, whichever way lines
+    end. A null text stays null, and pages without a host keep their text. A page of
+    boilerplate alone ends up with an empty text.
     """
     common = stored(boilerplate_lines(pages, host, text, max_ratio, min_pages), "boilerplate_lines")
     joined = pages.select(F.struct("*").alias("page")).join(common, F.col(f"page.`{host}`") == F.col("host"), "left")

@@ -175,6 +175,63 @@ def test_the_menu_of_a_site_with_four_pages_goes(spark):
     assert out == {0: "own text 0\nquoted", 1: "own text 1\nquoted", 2: "own text 2", 3: "own text 3"}
 
 
+def test_blank_lines_stay_in_texts_with_carriage_returns(spark):
+    rows = [(i, f"menu\r\n\r\nown text {i}\r\n\t\r\nend {i}", "a") for i in range(5)]
+    out = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    assert out == {i: f"\r\nown text {i}\r\n\t\r\nend {i}" for i in range(5)}
+
+
+def test_boilerplate_equals_a_count_of_all_lines(spark):
+    rng = random.Random(8)
+    rows = [(i, "\n".join(rng.choice(["", " ", *WORDS, f"line {rng.randrange(300)}"]) for _ in range(rng.randrange(5))),
+             rng.choice(["a", "a", "b", None])) for i in range(300)]
+    hosts = collections.defaultdict(set)
+    for _, text, host in rows:
+        hosts[host].add(text)
+    want = {}
+    for i, text, host in rows:
+        pages = hosts[host]
+
+        def common(line):
+            n = sum(line in page.split("\n") for page in pages)
+            return host and line.strip() and n >= 3 and n > line_dedup.MAX_RATIO * len(pages)
+        want[i] = "\n".join(line for line in text.split("\n") if not common(line))
+    frame = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate(frame).collect()} == want
+
+
+def test_leaked_documents_go_whatever_their_id(spark):
+    rng = random.Random(4)
+    passage = sentence(rng, 30)
+    rows = [(None, f"intro {passage}"), (1, passage), (1, sentence(rng, 30)), (None, sentence(rng, 30)), (None, None), (2, "")]
+    left = decontamination.without_benchmark(spark.createDataFrame(rows, "doc_id long, text string"),
+                                             spark.createDataFrame([(0, passage)], "item_id int, text string")).collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, rows[2:]))
+
+
+def test_benchmark_matches_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(12)
+    items = [(i, sentence(rng, rng.randrange(13, 40)).split()) for i in range(6)]
+    docs = []
+    for i in range(150):
+        words = sentence(rng, rng.randrange(60)).split()
+        copied = list(rng.choice(items)[1])
+        for place in rng.sample(range(len(copied)), rng.randrange(len(copied) // 3)):
+            copied[place] = "changed"
+        docs.append((i, words[:20] + copied + words[20:]))
+
+    def windows(words, outside):
+        words = [outside] * 12 + words + [outside] * 12
+        return [words[i:i + 13] for i in range(len(words) - 12)]
+    want = {(i, j) for i, doc in docs for j, item in items
+            if any(sum(map(str.__eq__, a, b)) >= 11 for a in windows(doc, "<") for b in windows(item, ">"))}
+    found = decontamination.benchmark_matches(
+        spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id int, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id int, text string")).collect()
+    assert 20 < len(want) < 150 and {(r.doc_id, r.item_id) for r in found} == want
+
+
 def test_benchmark_passages_are_found_despite_two_changed_words(spark):
     rng = random.Random(2)
     items = [(i, sentence(rng, 30)) for i in range(5)]
