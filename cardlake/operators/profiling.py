@@ -1,8 +1,9 @@
 """Table profiling: column summaries, describe statistics and equal-width histograms.
 
-Every statistic is computed by one aggregate over the table (partial
-aggregation on each partition, one small merge), and the per-column results are
-turned into rows with ``stack``; no row of data reaches the driver.
+Statistics are computed by one aggregate over the table (partial aggregation on
+each partition, one small merge), and the per-column results are turned into rows
+with ``stack``; no row of data reaches the driver. Exact quantiles are looked up by
+their place among the sorted values.
 """
 
 from __future__ import annotations
@@ -12,13 +13,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.operators.ordering import sorted_ranges
+
+QUARTILES = [0.25, 0.5, 0.75]
 DESCRIBE_COLUMNS = ["count", "mean", "std", "min", "q1", "median", "q3", "max"]
 
 
-def _quartiles(v, exact: bool, accuracy: int):
-    if exact:
-        return F.percentile(v, [0.25, 0.5, 0.75])
-    return F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float] = QUARTILES,
+                    partitions: int | None = None) -> DataFrame:
+    """The quantiles of each column's non-null values: column_name and quantiles, in the order of ``shares``.
+
+    They interpolate linearly at position (n - 1) p. Equal values are counted
+    together and sorted into ranges; the ranges' counts tell which of them hold a
+    wanted position, and only these are searched. A column without values has no row.
+    """
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
+    counts = (df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)").where("value is not null")
+              .groupBy("column_name", "value").agg(F.count("*").alias("n")))
+    ranged = sorted_ranges(counts, ["column_name", "value"], partitions)
+    column = Window.partitionBy("column_name")
+    sizes = ranged.groupBy("column_name", "_range").agg(F.sum("n").alias("size")).select(
+        "column_name", "_range", "size", (F.sum("size").over(column.orderBy("_range")) - F.col("size")).alias("before"),
+        F.sum("size").over(column).alias("total"))
+    wanted = (sizes.select("*", F.posexplode(F.array(*map(F.lit, shares))).alias("share", "p"))
+              .withColumn("position", (F.col("total") - 1) * F.col("p"))
+              .select("*", F.explode(F.array_distinct(F.array(F.floor("position"), F.ceil("position")))).alias("place"))
+              .where("place >= before and place < before + size"))
+    searched = (ranged.join(F.broadcast(wanted.select("column_name", "_range", "before").distinct()), ["column_name", "_range"])
+                .withColumn("last", F.col("before") - 1 + F.sum("n").over(
+                    Window.partitionBy("column_name", "_range").orderBy("value"))))
+    found = (searched.join(F.broadcast(wanted.drop("before")), ["column_name", "_range"])
+             .where("place <= last and place > last - n"))
+    near = 1 - F.abs(F.col("place") - F.col("position"))
+    return (found.groupBy("column_name", "share").agg(F.sum(near * F.col("value")).alias("quantile"))
+            .groupBy("column_name").agg(F.sort_array(F.collect_list(F.struct("share", "quantile"))).alias("found"))
+            .select("column_name", F.col("found.quantile").alias("quantiles")))
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True,
@@ -26,22 +55,25 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact:
     """Count, mean, sample deviation, min, quartiles and max of each column's non-null values.
 
     Quartiles interpolate linearly at position (n - 1) p. ``exact=False`` uses
-    ``percentile_approx`` instead, whose memory does not grow with the number of
-    distinct values. One row per column, in table order, named in ``column_name``.
+    ``percentile_approx`` instead, which needs no sort. One row per column, in table
+    order, named in ``column_name``.
     """
     names = list(columns or df.columns)
     aggs = []
     for i, c in enumerate(names):
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"), F.stddev_samp(v).alias(f"_std{i}"),
-                 F.min(v).alias(f"_min{i}"), _quartiles(v, exact, accuracy).alias(f"_q{i}"),
-                 F.max(v).alias(f"_max{i}")]
-    one_row = df.agg(*aggs)
-    fields = ", ".join(
-        f"'{c}', _n{i}, _mean{i}, _std{i}, _min{i}, _q{i}[0], _q{i}[1], _q{i}[2], _max{i}"
-        for i, c in enumerate(names))
-    return one_row.selectExpr(
-        f"stack({len(names)}, {fields}) AS (column_name, {', '.join(DESCRIBE_COLUMNS)})")
+                 F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}")]
+        if not exact:
+            aggs.append(F.percentile_approx(v, QUARTILES, accuracy).cast("array<double>").alias(f"_q{i}"))
+    fields = ", ".join(f"'{c}', _n{i}, _mean{i}, _std{i}, _min{i}, _max{i}" + ("" if exact else f", _q{i}")
+                       for i, c in enumerate(names))
+    found = df.agg(*aggs).selectExpr(
+        f"stack({len(names)}, {fields}) AS (column_name, count, mean, std, min, max{'' if exact else ', quantiles'})")
+    if exact:
+        found = found.join(F.broadcast(exact_quantiles(df, names)), "column_name", "left")
+    quartiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])]
+    return found.select("column_name", "count", "mean", "std", "min", *quartiles, "max")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

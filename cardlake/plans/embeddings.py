@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.arrays import (array_at, array_diagonal, array_dot, array_elementwise, array_length,
                                        array_rank, array_reshape, array_scalar, array_slice, array_total,
                                        as_double, element_type, null_elements)
-from cardlake.operators.ordering import number_rows
+from cardlake.operators.ordering import with_next
 
 
 def embedding_shape(embeddings: DataFrame, column: str = "embedding") -> DataFrame:
@@ -20,11 +20,10 @@ def embedding_shape(embeddings: DataFrame, column: str = "embedding") -> DataFra
 
 
 def consecutive_pairs(embeddings: DataFrame) -> DataFrame:
-    """Each vec_id with the next larger vec_id, joined on gap-free row numbers (no single-task window)."""
-    numbered = number_rows(embeddings.select("vec_id", as_double("embedding").alias("v")), ["vec_id"], "_n")
-    following = numbered.select((F.col("_n") - 1).alias("_n"), F.col("vec_id").alias("next_vec_id"),
-                                F.col("v").alias("w"))
-    return numbered.join(following, "_n").drop("_n")
+    """Each vec_id and its vector v with the next larger vec_id and its vector w."""
+    pairs = with_next(embeddings.select("vec_id", as_double("embedding").alias("v")), ["vec_id"])
+    return pairs.where("next is not null").select(
+        "row.vec_id", "row.v", F.col("next.vec_id").alias("next_vec_id"), F.col("next.v").alias("w"))
 
 
 def embedding_pair_arithmetic(embeddings: DataFrame) -> DataFrame:
