@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm.storage import stored
 from cardlake.llm.words import text_blocks
 
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-TRAINING_DOCS = 3000
+DOCS_PER_LANGUAGE = 500
 WINDOWS_PER_DOC = 4
 EPOCHS = 8
 UNKNOWN = "und"
@@ -124,16 +125,30 @@ def train(texts: list[str], labels: list[str], epochs: int = EPOCHS, seed: int =
     return Network(languages, tables, weights, bias)
 
 
-def identify_language(docs: DataFrame, learn_from: Column, training_docs: int = TRAINING_DOCS) -> DataFrame:
+def draw_examples(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> DataFrame:
+    """Up to ``per_language`` documents of each lang: columns doc_id, lang and text.
+
+    Hashes of doc_id share a language's documents out among ``per_language`` bins, and
+    each bin gives one document. So every language is drawn from, and only ids are
+    compared; texts are read for the drawn ids alone. Rows without an id are not drawn.
+    """
+    draw = F.xxhash64("doc_id")
+    ids = (docs.where("doc_id is not null and lang is not null")
+           .groupBy("lang", F.pmod(draw, F.lit(per_language)).alias("bin")).agg(F.min_by("doc_id", F.struct(draw, "doc_id")).alias("doc_id"))
+           .select("lang", "doc_id"))
+    return (docs.select("doc_id", "lang", "text").join(stored(ids, "language_examples"), ["lang", "doc_id"], "left_semi")
+            .groupBy("doc_id", "lang").agg(F.min("text").alias("text")))
+
+
+def identify_language(docs: DataFrame, learn_from: Column, per_language: int = DOCS_PER_LANGUAGE) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) for every document.
 
     ``docs`` needs doc_id, text and lang. The network learns from at most
-    ``training_docs`` documents with a lang, where ``learn_from`` holds; they are
-    drawn by a hash of doc_id. lang is not used otherwise. A text that is null or
-    has no letter gets ``und`` and a score of 0; so do all if there is nothing to learn from.
+    ``per_language`` documents of each lang, among those where ``learn_from`` holds.
+    lang is not used otherwise. A text that is null or has no letter gets ``und`` and
+    a score of 0; so do all if there is nothing to learn from.
     """
-    sample = (docs.where(learn_from & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs).select("text", "lang").collect())
+    sample = sorted(draw_examples(docs.where(learn_from & F.col("text").rlike(r"\p{L}")), per_language).collect())
     network = train([r.text for r in sample], [r.lang for r in sample]) if sample else None
     shared = docs.sparkSession.sparkContext.broadcast(network)
 

@@ -175,6 +175,15 @@ def test_the_menu_of_a_site_with_four_pages_goes(spark):
     assert out == {0: "own text 0\nquoted", 1: "own text 1\nquoted", 2: "own text 2", 3: "own text 3"}
 
 
+def test_examples_come_from_every_language_and_stay_few(spark):
+    rows = [(i, "de" if i % 500 == 0 else "en", f"text {i}") for i in range(2000)] + [(7, "en", "text 7")] * 300
+    rows += [(None, "fr", "no id"), (3000, None, "no language")]
+    drawn = language_id.draw_examples(spark.createDataFrame(rows, "doc_id long, lang string, text string"), 40).collect()
+    count = collections.Counter(r.lang for r in drawn)
+    assert count["en"] == 40 and 1 <= count["de"] <= 4 and set(count) == {"en", "de"}
+    assert all(r.text == f"text {r.doc_id}" for r in drawn)
+
+
 def test_blank_lines_stay_in_texts_with_carriage_returns(spark):
     rows = [(i, f"menu\r\n\r\nown text {i}\r\n\t\r\nend {i}", "a") for i in range(5)]
     out = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(
