@@ -30,6 +30,14 @@ def urllib_fetch(url: str, timeout: float = 30.0) -> tuple[int, str]:
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
+def answer_of(fetcher: Fetcher, url: str) -> tuple[int | None, str | None, str | None]:
+    """Status, body and error of one request; one that raises has only its error, and does not fail the task."""
+    try:
+        return *fetcher(url), None
+    except Exception as err:
+        return None, None, f"{type(err).__name__}: {err}"
+
+
 def fetch_urls(urls: DataFrame, fetcher: Fetcher = urllib_fetch, url_col: str = "url",
                keep: Sequence[str] = ()) -> DataFrame:
     """One GET per row, run on the executors: the kept columns, url, status, body and error.
@@ -42,21 +50,11 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher = urllib_fetch, url_col: str =
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         for batch in batches:
-            statuses, bodies, errors = [], [], []
-            for url in batch[url_col]:
-                try:
-                    status, body = fetcher(url)
-                    statuses.append(status)
-                    bodies.append(body)
-                    errors.append(None)
-                except Exception as err:  # a failed request becomes a row, not a task failure
-                    statuses.append(None)
-                    bodies.append(None)
-                    errors.append(f"{type(err).__name__}: {err}")
+            answers = [answer_of(fetcher, url) for url in batch[url_col]]
             out = batch[names].copy()
-            out["status"] = pd.array(statuses, dtype="Int64")
-            out["body"] = bodies
-            out["error"] = errors
+            out["status"] = pd.array([status for status, _, _ in answers], dtype="Int64")
+            out["body"] = [body for _, body, _ in answers]
+            out["error"] = [error for _, _, error in answers]
             yield out
 
     return urls.select(*names).mapInPandas(run, f"{schema}, {FETCH_SCHEMA}")
@@ -80,16 +78,16 @@ def _page_urls(pages: DataFrame, template: str) -> DataFrame:
 
 
 def read_api_counted(spark: SparkSession, template: str, total_field: str = "total_pages",
-                     fetcher: Fetcher = urllib_fetch, partitions: int | None = None) -> DataFrame:
-    """Fetch page 1, read its page count, then fetch pages 2..N in parallel; rows of (page, url, status, body)."""
-    first = fetch_urls(_page_urls(spark.range(1, 2).select(F.col("id").alias("page")), template), fetcher,
-                       keep=["page"]).cache()
-    total = F.try_variant_get(F.try_parse_json("body"), f"$.{total_field}", "bigint")
-    rest = first.where((F.col("status") == 200) & (total >= 2)).select(
-        F.explode(F.sequence(F.lit(2).cast("bigint"), total)).alias("page"))
-    n = partitions or spark.sparkContext.defaultParallelism
-    fetched = fetch_urls(_page_urls(rest, template).repartition(n), fetcher, keep=["page"])
-    return first.select("page", "url", "status", "body").unionByName(fetched.select("page", "url", "status", "body"))
+                     fetcher: Fetcher = urllib_fetch, pages_per_task: int | None = None) -> DataFrame:
+    """All pages of an API that names its page count: page, url, status, body and error.
+
+    Each action fetches again; write the result before using it more than once.
+    """
+    from cardlake.sources.paged import PAGES_PER_TASK, CountedPages
+
+    spark.dataSource.register(type("FetchedPages", (CountedPages,), {"fetcher": staticmethod(fetcher)}))
+    return (spark.read.format(CountedPages.name()).option("url", template).option("total_field", total_field)
+            .option("pages_per_task", pages_per_task or PAGES_PER_TASK).load())
 
 
 def read_api_until_last(spark: SparkSession, template: str, fetcher: Fetcher = urllib_fetch, wave: int = 16,
