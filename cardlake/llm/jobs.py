@@ -25,13 +25,11 @@ def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses when all bytes in repeated 200-byte strings go, with a digest of the rest."""
-    docs = read_table(spark, tables_dir, "documents")
-    found = suffix_dedup.remove_repeats(docs)
-    whole = docs.select("doc_id", _sha256(F.coalesce("text", F.lit("")).cast("binary")).alias("whole_sha256"))
+    found = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
-    return found.join(whole, "doc_id").select(
+    return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-        F.coalesce(_sha256(F.col("kept")), "whole_sha256").alias("kept_sha256"))
+        F.coalesce(_sha256(F.col("kept")), "sha256").alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

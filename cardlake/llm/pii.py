@@ -28,7 +28,6 @@ KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
 MIN_SCORE = 0.5
 MIN_SEEDS = 3
-ROUNDS = 3
 
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -45,14 +44,15 @@ SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    done, at = 0, text.find("@")
+    free, at = 0, text.find("@")  # an address starts after the one before it, and after any other @
     while at >= 0:
-        start = done + len(text[done:at].rstrip(_LOCAL_PART))
+        start = free + len(text[free:at].rstrip(_LOCAL_PART))
         domain = _DOMAIN.match(text, at + 1) if start < at else None
+        free = at + 1
         if domain:
-            done = domain.end()
-            yield start, done
-        at = text.find("@", max(done, at + 1))
+            free = domain.end()
+            yield start, free
+        at = text.find("@", free)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -93,6 +93,19 @@ def _without_punctuation(data: np.ndarray, start: np.ndarray, stop: np.ndarray)
     return stop
 
 
+def _seed_contexts(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
+    """Per seed with two words before it: the hashes of those and of the word that it starts in, and its value."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    prefix, (_, pattern, begin, stop) = _word_table(data, np.array([0, len(data)]))
+    if not len(begin):
+        return []
+    byte_of = np.flatnonzero((data & 0xC0) != 0x80)
+    at = np.searchsorted(begin, byte_of[[start for _, start, _ in found]], "right") - 1
+    word = range_hashes(prefix, begin, _without_punctuation(data, begin, stop))
+    return [{"pattern": p, "word": w, "value": text[start:end]} for i, p, w, (_, start, end) in zip(
+        at.tolist(), pattern[at].view(np.int64).tolist(), word[at].view(np.int64).tolist(), found) if i >= 0]
+
+
 def _find_formats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans, seeds = [], []
@@ -100,18 +113,7 @@ def _find_formats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             text = text.as_py() or ""
             found = format_spans(text)
             spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-            edges = []
-            for _, start, end in found:
-                # Enough text before the seed for two words of usual length, and the word that it starts.
-                head = text[max(0, start - 100):start]
-                data = np.frombuffer((head + text[start:start + 100].split(None, 1)[0]).encode(), np.uint8)
-                prefix, (_, *last_word) = _word_table(data, np.array([0, len(data)]))
-                if len(last_word[0]):
-                    pattern, begin, stop = (x[-1:] for x in last_word)
-                    word = range_hashes(prefix, begin, _without_punctuation(data, begin, stop))
-                    last, first_word = (int(x.view(np.int64)[0]) for x in (pattern, word))
-                    edges.append({"pattern": last, "word": first_word, "value": text[start:end]})
-            seeds.append(edges)
+            seeds.append(_seed_contexts(text, found) if found else [])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(spans, _SPANS),
              pa.array(seeds, pa.list_(pa.struct([("pattern", pa.int64()), ("word", pa.int64()), ("value", pa.string())])))],
@@ -171,21 +173,26 @@ def _pattern_graph(docs: DataFrame, identifiers: DataFrame, seeds: DataFrame, mi
     return stored(edges.join(counted, "pattern"), "pattern_graph")
 
 
-def _score_patterns(graph: DataFrame, seeds: DataFrame, rounds: int, min_score: float, min_seeds: int) -> DataFrame:
-    """Patterns that reach ``min_score`` and stand before ``min_seeds`` different identifiers, with their scores."""
+def _score_patterns(graph: DataFrame, seeds: DataFrame, min_score: float, min_seeds: int) -> DataFrame:
+    """Patterns that reach ``min_score`` and stand before ``min_seeds`` different identifiers, with their scores.
+
+    Scores only rise from round to round, so patterns stay once they are in; the
+    rounds end with the first one that adds none.
+    """
     certain = stored(seeds.select("word", F.lit(1.0).alias("trust")).distinct(), "seed_words")
-    known = certain
-    for _ in range(rounds):
+    known, before, found = certain, -1, 0
+    while found > before:
         scores = stored(graph.join(known, "word", "left").groupBy("pattern").agg(
             (F.sum(F.col("n") * F.coalesce("trust", F.lit(0.0))) / (F.sum("n") + F.max("ordinary"))).alias("score"),
             F.greatest(F.count("trust"), F.max("seeds")).alias("support"))
             .where((F.col("score") >= min_score) & (F.col("support") >= min_seeds)), "pattern_scores")
+        before, found = found, scores.count()
         learnt = graph.join(scores, "pattern").select("word", F.col("score").alias("trust"))
         known = learnt.unionByName(certain).groupBy("word").agg(F.max("trust").alias("trust"))
     return scores
 
 
-def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, min_score: float = MIN_SCORE,
+def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE,
                        min_seeds: int = MIN_SEEDS) -> DataFrame:
     """Spans of personal data in every document: doc_id, spans and discovered.
 
@@ -200,7 +207,7 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, min_score: float =
     seeds = base.select(F.explode("seeds").alias("seed")).select("seed.*")
     identifiers = stored(docs.mapInArrow(_identifiers, f"pattern long, word long, doc_id {kind}, start long, end long"),
                          "identifiers")
-    trusted = _score_patterns(_pattern_graph(docs, identifiers, seeds, min_seeds), seeds, rounds, min_score, min_seeds)
+    trusted = _score_patterns(_pattern_graph(docs, identifiers, seeds, min_seeds), seeds, min_score, min_seeds)
     new = (identifiers.join(trusted, "pattern")
            .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
                F.col("start"), F.col("end")))).alias("new")))

@@ -18,7 +18,8 @@ bytes before them that belong to the same strings.
 3. Leads with very many suffixes would make one large bucket. Their strings are
    counted across the cluster instead.
 
-Texts that occur whole more than once go through steps 1 to 3 once.
+Digests name the texts, so null and repeated ids do no harm. Of a text that occurs
+whole more than once, the copies with the smallest id go through steps 2 and 3.
 """
 
 from __future__ import annotations
@@ -78,8 +79,8 @@ def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for begin, end, data, offsets in text_blocks(batch, "text"):
             text, place, _, _, lead = find_anchors(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(lead.view(np.int64)), batch.column("doc_id").take(pa.array(text + begin)),
-                 pa.array((place - offsets[text]).astype(np.int32))], ["lead", "doc_id", "place"])
+                [pa.array(lead.view(np.int64)), batch.column("digest").take(pa.array(text + begin)),
+                 pa.array((place - offsets[text]).astype(np.int32))], ["lead", "digest", "place"])
 
 
 def _marked_anchors(batch: pa.RecordBatch, column: str) -> Iterator[tuple]:
@@ -90,7 +91,7 @@ def _marked_anchors(batch: pa.RecordBatch, column: str) -> Iterator[tuple]:
             continue
         _, _, data, offsets = next(text_blocks(batch.slice(i, 1), "text"))
         _, place, first, last, _ = find_anchors(data, offsets)
-        yield batch.column("doc_id")[i].as_py(), data, *(
+        yield batch.column("digest")[i].as_py(), data, *(
             x[np.isin(place, places.to_numpy())] for x in (place, first, last))
 
 
@@ -98,15 +99,15 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per marked anchor the bytes from it on, and those before it, of all strings that it stands for."""
     for batch in batches:
         rows: list[tuple] = []
-        for doc_id, data, place, first, last in _marked_anchors(batch, "places"):
+        for digest, data, place, first, last in _marked_anchors(batch, "places"):
             whole = data.tobytes()
-            rows += [(whole[p:b + MIN_BYTES], whole[a:p], doc_id, a)
+            rows += [(whole[p:b + MIN_BYTES], whole[a:p], digest, a)
                      for p, a, b in zip(place.tolist(), first.tolist(), last.tolist())]
         if rows:
-            suffix, before, doc_id, start = zip(*rows)
+            suffix, before, digest, start = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(suffix, pa.binary()), pa.array(before, pa.binary()), pa.array(doc_id, pa.int64()),
-                 pa.array(start, pa.int32())], ["suffix", "before", "doc_id", "start"])
+                [pa.array(suffix, pa.binary()), pa.array(before, pa.binary()), pa.array(digest, pa.binary()),
+                 pa.array(start, pa.int32())], ["suffix", "before", "digest", "start"])
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,10 +149,10 @@ def _compare(table: pa.Table) -> pa.RecordBatch:
     length = (pc.binary_length(suffix).to_numpy(False) + pc.binary_length(before).to_numpy(False)).astype(np.int64)
     begin = table.column("start").to_numpy().astype(np.int64)
     return pa.RecordBatch.from_arrays(
-        [table.column("doc_id").combine_chunks().take(pa.array(np.r_[rows, whole])),
+        [table.column("digest").combine_chunks().take(pa.array(np.r_[rows, whole])),
          pa.array(np.r_[begin[rows] + start[marks[heads]], begin[whole]]),
          pa.array(np.r_[begin[rows] + start[marks[tails]] + MIN_BYTES, (begin + length)[whole]])],
-        ["doc_id", "start", "end"])
+        ["digest", "start", "end"])
 
 
 def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,12 +173,12 @@ def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash and start of every string at anchors with a hot lead."""
     for batch in batches:
-        for doc_id, data, _, first, last in _marked_anchors(batch, "hot_places"):
+        for digest, data, _, first, last in _marked_anchors(batch, "hot_places"):
             start = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
             hashes = mix(range_hashes(prefix_hashes(_BYTE_VALUES[data]), start, start + MIN_BYTES))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(np.full(len(start), doc_id)), pa.array(start)],
-                ["string", "doc_id", "start"])
+                [pa.array(hashes.view(np.int64)), pa.repeat(pa.scalar(digest, pa.binary()), len(start)), pa.array(start)],
+                ["string", "digest", "start"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,49 +193,51 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(data[~gone].tobytes())
             spans.append([{"start": a, "end": b} for a, b in zip(*(x.tolist() for x in _runs(gone)))])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-             pa.array(kept, pa.binary())], ["doc_id", "spans", "kept"])
+            [batch.column("digest"), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+             pa.array(kept, pa.binary())], ["digest", "spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame, hot_lead: int = HOT_LEAD) -> DataFrame:
-    """What repeats in each document: doc_id, n_bytes, spans and kept.
+    """What repeats in each document: doc_id, n_bytes, sha256, spans and kept, one row for each row of ``docs``.
 
-    ``docs`` needs doc_id (a unique long, not null) and text. ``spans`` lists the
-    removed stretches as byte ranges [start, end); ``kept`` holds the remaining
-    bytes, or null where nothing was removed. A null text counts as empty, and a
-    text under 200 bytes keeps everything.
+    ``docs`` needs doc_id and text; ids may be null or repeat. ``sha256`` is the whole
+    text's. ``spans`` lists the removed stretches as byte ranges [start, end); ``kept``
+    holds the remaining bytes, or null where nothing was removed. A null text counts
+    as empty, and a text under 200 bytes keeps everything.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    whole = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.unhex(F.md5("text")).alias("digest"))
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
+    whole = docs.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha256"))
     copies = stored(whole.where(F.col("n_bytes") >= MIN_BYTES).groupBy("digest")
                     .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "text_copies")
 
-    anchors = stored(docs.mapInArrow(_leads, "lead long, doc_id long, place int"), "suffix_anchors")
-    where = F.xxhash64("doc_id", "place")
+    anchors = stored(docs.select("digest", "text").mapInArrow(_leads, "lead long, digest binary, place int"), "suffix_anchors")
+    where = F.xxhash64("digest", "place")
     leads = stored(anchors.groupBy("lead").agg(F.min(where).alias("a"), F.max(where).alias("b"), F.count("*").alias("n"))
                    .where("a <> b").select("lead", (F.col("n") > hot_lead).alias("hot")), "repeated_leads")
-    places = (anchors.join(leads, "lead").groupBy("doc_id")
-              .agg(F.collect_list(F.when(~F.col("hot"), F.col("place"))).alias("places"),
-                   F.collect_list(F.when(F.col("hot"), F.col("place"))).alias("hot_places"))
-              .join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"))
-    held = stored(docs.join(places, "doc_id"), "texts_with_repeats")
-
-    suffixes = held.select("doc_id", "text", "places").mapInArrow(
-        _suffixes, "suffix binary, before binary, doc_id long, start int")
+    places = (anchors.join(leads, "lead").groupBy("digest")
+              .agg(F.collect_set(F.when(~F.col("hot"), F.col("place"))).alias("places"),
+                   F.collect_set(F.when(F.col("hot"), F.col("place"))).alias("hot_places"))
+              .join(copies, "digest"))
+    first = (docs["digest"] == places["digest"]) & docs["doc_id"].eqNullSafe(places["first_id"])
+    held = stored(docs.join(places, first).select(docs["digest"], "text", "places", "hot_places", "copies"), "texts_with_repeats")
+
+    suffixes = held.select("digest", "text", "places").mapInArrow(
+        _suffixes, "suffix binary, before binary, digest binary, start int")
     near = (suffixes.repartitionByRange(F.substring("suffix", 1, LEAD_BYTES)).sortWithinPartitions("suffix", "before")
-            .mapInArrow(_compare_buckets, "doc_id long, start long, end long"))
-    strings = held.where(F.size("hot_places") > 0).select("doc_id", "text", "hot_places").mapInArrow(
-        _single_strings, "string long, doc_id long, start long")
+            .mapInArrow(_compare_buckets, "digest binary, start long, end long"))
+    strings = held.where(F.size("hot_places") > 0).select("digest", "text", "hot_places").mapInArrow(
+        _single_strings, "string long, digest binary, start long")
     again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    hot = strings.join(again, "string").select("doc_id", "start", (F.col("start") + MIN_BYTES).alias("end"))
-    found = near.unionByName(hot).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    removed = held.select("doc_id", "text").join(found, "doc_id").mapInArrow(
-        _remove, "doc_id long, spans array<struct<start: long, end: long>>, kept binary")
+    hot = strings.join(again, "string").select("digest", "start", (F.col("start") + MIN_BYTES).alias("end"))
+    found = near.unionByName(hot).groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    removed = held.where("copies = 1").select("digest", "text").join(found, "digest").mapInArrow(
+        _remove, "digest binary, spans array<struct<start: long, end: long>>, kept binary")
 
-    alone = whole.join(copies, "digest", "left").join(removed, "doc_id", "left")
+    alone = whole.join(copies, "digest", "left").join(removed, "digest", "left")
     all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
     return alone.select(
-        "doc_id", "n_bytes",
+        "doc_id", "n_bytes", "sha256",
         F.when(F.col("copies") > 1, all_of_it).otherwise(F.coalesce("spans", F.array().cast(
             "array<struct<start: long, end: long>>"))).alias("spans"),
         F.when(F.col("copies") > 1, F.lit(b"")).otherwise(F.col("kept")).alias("kept"))

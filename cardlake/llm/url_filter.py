@@ -1,8 +1,9 @@
 """URL filter: allow and block rules by host and path, then a weighted vocabulary.
 
-A URL that no rule fits is judged by the terms in its host and path: one strict
-term, or two different soft ones, reject it. An Aho-Corasick automaton finds all
-terms in one pass. Only whole words count, so "essex" holds no "sex".
+A URL that no rule fits is judged by the terms in it, query string and fragment
+included: one strict term, or two different soft ones, reject it. An Aho-Corasick
+automaton finds all terms in one pass. Only whole words count, so "essex" holds no
+"sex". Callers with a larger vocabulary pass it as two lists.
 """
 
 from __future__ import annotations
@@ -18,14 +19,23 @@ from pyspark.sql import functions as F
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
          ("block", "net/fr/")]
 
-# Terms that settle a URL alone.
-STRICT_TERMS = ["adult", "camgirls", "casino", "escort", "escorts", "hentai", "malware", "milf", "nude", "nudes",
-                "phishing", "porn", "porno", "sex", "viagra", "warez", "xxx"]
-
-# Terms that count only together with another one.
-SOFT_TERMS = ["ads", "bet", "bets", "betting", "bonus", "cheap", "coupon", "crack", "deals", "discount", "farm", "free",
-              "jackpot", "keygen", "loans", "lottery", "pharmacy", "pills", "poker", "prize", "seo", "slots", "spam",
-              "torrent", "track", "tracker", "win", "winner"]
+# Terms that settle a URL alone: English first, then those of German, Spanish and French sites.
+STRICT_TERMS = [
+    "adult", "blowjob", "camgirl", "camgirls", "casino", "casinos", "escort", "escorts", "gangbang", "hentai", "malware",
+    "milf", "nude", "nudes", "phishing", "porn", "porno", "pornstar", "ransomware", "sex", "sexcam", "viagra", "warez",
+    "xxx",
+    "erotik", "nackt", "spielbank",
+    "desnudas", "putas",
+    "salope", "salopes", "sexe"]
+
+# Terms that count only together with another one, in the same order of languages.
+SOFT_TERMS = [
+    "ads", "bet", "bets", "betting", "bonus", "cheap", "coupon", "coupons", "crack", "cracked", "deals", "discount",
+    "farm", "free", "gambling", "jackpot", "keygen", "loan", "loans", "lottery", "pharmacy", "pills", "poker", "prize",
+    "replica", "roulette", "seo", "slots", "spam", "torrent", "torrents", "track", "tracker", "win", "winner",
+    "apotheke", "gewinnspiel", "gutschein", "kostenlos", "kredit", "wetten",
+    "apuestas", "farmacia", "gratis", "premio", "tragamonedas",
+    "gratuit", "loterie", "paris-sportifs", "pharmacie"]
 
 MIN_SOFT_TERMS = 2
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -75,23 +85,23 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, strict: l
                soft: list[str] = SOFT_TERMS, min_soft: int = MIN_SOFT_TERMS) -> DataFrame:
     """page_id, host, path, rule, verdict (allow or block) and the terms found, for every row of ``pages``.
 
-    ``pages`` needs page_id and url. A URL that is null or has no "://" has an
-    empty host and path, fits no rule, and is allowed.
+    ``pages`` needs page_id and url. A URL without "://" has an empty host and path and
+    fits no rule; its terms are judged all the same. A null URL is allowed.
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = term_finder(strict, soft)
         for batch in batches:
             verdicts, terms = [], []
-            for host, path, verdict in zip(*(batch.column(c).to_pylist() for c in ("host", "path", "verdict"))):
-                hard, mild = find(host + path)
+            for url, verdict in zip(*(batch.column(c).to_pylist() for c in ("url", "verdict"))):
+                hard, mild = find(url or "")
                 verdicts.append(verdict or ("block" if hard or len(mild) >= min_soft else "allow"))
                 terms.append(sorted(hard | mild))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("page_id", "host", "path", "rule")), pa.array(verdicts, pa.string()),
                  pa.array(terms, pa.list_(pa.string()))], ["page_id", "host", "path", "rule", "verdict", "terms"])
 
-    parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    parts = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     kind = dict(pages.dtypes)["page_id"]
-    return ruled.select("page_id", "host", "path", "found.rule", "found.verdict").mapInArrow(
+    return ruled.select("page_id", "url", "host", "path", "found.rule", "found.verdict").mapInArrow(
         judge, f"page_id {kind}, host string, path string, rule string, verdict string, terms array<string>")
