@@ -1,4 +1,4 @@
-"""Grouped and global aggregates. All are partial-then-final hash aggregates in the plan."""
+"""Grouped aggregates."""
 
 from __future__ import annotations
 
@@ -7,24 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.text import CENTS, col_of, sum_cents
-
-
-def count_by(df: DataFrame, keys: Sequence, name: str = "count") -> DataFrame:
-    """Rows per group; a null key is its own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def sum_by(df: DataFrame, keys: Sequence, value, name: str = "total", exact_cents: bool = False) -> DataFrame:
-    """Sum per group; keys may be expressions. ``exact_cents`` sums dollar amounts as decimals."""
-    total = sum_cents(value) if exact_cents else F.sum(col_of(value))
-    return df.groupBy(*keys).agg(total.alias(name))
-
-
-def total_or_zero(df: DataFrame, value, name: str = "total") -> DataFrame:
-    """One row with the exact sum of a money column, 0.00 on empty input or when all values are null."""
-    return df.agg(F.coalesce(sum_cents(value), F.lit(0).cast(CENTS)).alias(name))
-
 
 def rate_by(df: DataFrame, keys: Sequence, condition: Column, matched: str = "matched", total: str = "total",
             rate: str = "rate") -> DataFrame:
@@ -32,17 +14,3 @@ def rate_by(df: DataFrame, keys: Sequence, condition: Column, matched: str = "ma
     return (df.groupBy(*keys)
             .agg(F.count_if(F.coalesce(condition, F.lit(False))).alias(matched), F.count(F.lit(1)).alias(total))
             .withColumn(rate, F.lit(100.0) * F.col(matched) / F.col(total)))
-
-
-def avg_by(df: DataFrame, keys: Sequence, expr, name: str = "avg") -> DataFrame:
-    return df.groupBy(*keys).agg(F.avg(col_of(expr)).alias(name))
-
-
-def min_max_avg(df: DataFrame, value, empty=None, prefix: str = "") -> DataFrame:
-    """Global minimum, maximum and mean, with ``empty`` as the result when there is no value."""
-    v = col_of(value)
-    aggs = [F.min(v).alias(prefix + "min"), F.max(v).alias(prefix + "max"), F.avg(v).alias(prefix + "avg")]
-    out = df.agg(*aggs)
-    if empty is None:
-        return out
-    return out.select(*[F.coalesce(F.col(prefix + n), F.lit(empty)).alias(prefix + n) for n in ("min", "max", "avg")])

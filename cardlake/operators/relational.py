@@ -1,19 +1,14 @@
-"""Projections, filters, joins and nested-record helpers."""
+"""Table operators beyond what one DataFrame call does: filters by criteria, joins with suffixes, nested records."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlake.functions.text import col_of, strip_ws
-
-
-def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Pick and order columns."""
-    return df.select(*names)
+from cardlake.functions.text import strip_ws
 
 
 def select_by_position(df: DataFrame, start: int | None = None, stop: int | None = None) -> DataFrame:
@@ -27,11 +22,6 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns; under ANSI mode a value that does not convert is an error."""
-    return df.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
-
-
 def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace nulls per column. A text replacement on a non-text column casts the column to text first."""
     out = df
@@ -42,10 +32,6 @@ def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return out
 
 
-def with_constant(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))
-
-
 def filter_equals(df: DataFrame, criteria: Mapping[str, object], ignore_case: Iterable[str] = ()) -> DataFrame:
     """Rows equal to every criterion; columns in ``ignore_case`` compare under a case-insensitive collation."""
     folded = set(ignore_case)
@@ -56,23 +42,6 @@ def filter_equals(df: DataFrame, criteria: Mapping[str, object], ignore_case: It
     return df.where(cond)
 
 
-def filter_prefix(df: DataFrame, name: str, prefix: str) -> DataFrame:
-    """Rows whose text starts with ``prefix`` (a ``LIKE 'p%'`` that reaches Parquet as StringStartsWith)."""
-    return df.where(F.col(name).startswith(prefix))
-
-
-def filter_between(df: DataFrame, name: str, low, high) -> DataFrame:
-    """Inclusive range; reversed bounds match nothing."""
-    return df.where(F.col(name).between(F.lit(low), F.lit(high)))
-
-
-def filter_not_null(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    cond = F.lit(True)
-    for name in names:
-        cond = cond & F.col(name).isNotNull()
-    return df.where(cond)
-
-
 def filter_nested(df: DataFrame, criteria: Mapping[str, object]) -> DataFrame:
     """Equality on dotted paths into structs; a missing or null path does not match."""
     cond = F.lit(True)
@@ -81,19 +50,6 @@ def filter_nested(df: DataFrame, criteria: Mapping[str, object]) -> DataFrame:
     return df.where(cond)
 
 
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_semi(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Rows of ``left`` with a match in ``right`` (``IN (SELECT ...)``); never repeats a left row."""
-    return left.join(right, on, "left_semi")
-
-
-def join_anti(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "left_anti")
-
-
 def _suffix_clashes(left: DataFrame, right: DataFrame, on: list[str], suffixes: tuple[str, str]):
     clash = (set(left.columns) & set(right.columns)) - set(on)
     lsuf, rsuf = suffixes
@@ -113,21 +69,6 @@ def join_right(left: DataFrame, right: DataFrame, on: list[str], suffixes=("_x",
     return left.join(right, on, "right")
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
-    """Inner join where the key has a different name on each side."""
-    return left.join(right, left[left_on] == right[right_on], "inner")
-
-
-def reindex(df: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """Exactly the rows of ``labels`` (a one-column table of keys), with nulls where a key is unknown."""
-    return labels.join(df, key, "left")
-
-
-def distinct_keys(df: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null values of one column (aggregated map-side before the shuffle)."""
-    return df.select(key).where(F.col(key).isNotNull()).distinct()
-
-
 def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
     """Nested struct fields become top-level columns named by their path; arrays stay whole."""
     def walk(dtype: T.DataType, path: list[str]):
@@ -147,19 +88,9 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*cols)
 
 
-def explode_records(df: DataFrame, body: str, field: str, schema: str, keep: Iterable[str] = ()) -> DataFrame:
-    """One row per element of the array ``field`` inside a JSON body; a missing array gives no rows."""
-    parsed = df.select(*keep, F.from_json(F.col(body), schema).alias("_doc"))
-    return parsed.select(*keep, F.explode(F.col("_doc").getField(field)).alias("record"))
-
-
 def split_fields(df: DataFrame, name: str, sep: str, names: list[str], strip: bool = True) -> DataFrame:
     """Split a line into a fixed number of fields; ``_fields_ok`` flags lines with another count."""
     line = strip_ws(name) if strip else F.col(name)
     parts = F.split(line, rf"\Q{sep}\E", -1)
     return df.select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)],
                      (F.size(parts) == len(names)).alias("_fields_ok"))
-
-
-def first_match(c, pattern: str, group: int = 1) -> Column:
-    return F.regexp_extract(col_of(c), pattern, group)

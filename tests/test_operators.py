@@ -130,3 +130,24 @@ def test_join_left_suffixes_only_clashes(spark):
 def test_flatten_structs(spark):
     df = spark.createDataFrame([((1, (2, "z")), [1])], "a struct<b: int, c: struct<d: int, e: string>>, arr array<int>")
     assert relational.flatten_structs(df).columns == ["a.b", "a.c.d", "a.c.e", "arr"]
+
+
+def test_filters_by_criteria(spark):
+    df = spark.sql("SELECT 1 id, 'Ab' name, named_struct('b', named_struct('c', 5)) a UNION ALL SELECT 2, 'ab', null UNION ALL SELECT 3, null, null")
+
+    def ids(found):
+        return sorted(r.id for r in found.collect())
+
+    assert ids(relational.filter_equals(df, {"name": "ab"})) == [2]
+    assert ids(relational.filter_equals(df, {"name": "AB"}, ignore_case=["name"])) == [1, 2]
+    assert ids(relational.filter_equals(df, {"name": "AB", "id": 2}, ignore_case=["name"])) == [2]
+    assert ids(relational.filter_nested(df, {"a.b.c": 5})) == [1] and not ids(relational.filter_nested(df, {"a.b.c": 6}))
+    assert relational.select_by_position(df, 1).columns == ["name", "a"]
+    assert relational.select_by_position(df, -3, -1).columns == ["id", "name"]
+
+
+def test_outer_joins_keep_unmatched_rows_of_their_side(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    right = spark.createDataFrame([(2, "c"), (3, "d")], "id int, v string")
+    assert sorted(map(tuple, relational.join_left(left, right, ["id"]).collect())) == [(1, "a", None), (2, "b", "c")]
+    assert sorted(map(tuple, relational.join_right(left, right, ["id"]).collect())) == [(2, "b", "c"), (3, None, "d")]
