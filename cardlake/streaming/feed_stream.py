@@ -25,6 +25,10 @@ from cardlake.session import run_dir, spread
 from cardlake.sources.feed import LINES_SCHEMA, feed_records, first_delivery, parse_feed_lines, quarantine
 
 
+# Every batch whose id is a multiple of this writes the monthly totals of all keys, so later ones read no older batch.
+TOTALS_EVERY = 16
+
+
 def stream_files(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet files below ``path`` as a stream, oldest first; without a limit, a batch takes all new files."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
@@ -64,6 +68,11 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
 
 
+def _since_totals(log: DataFrame, last: int) -> DataFrame:
+    """The batches of the monthly log from the latest full totals up to batch ``last``."""
+    return log.where(F.col("batch_id") >= last - last % TOTALS_EVERY)
+
+
 class FeedTableWriter:
     """``foreachBatch`` handler: quarantine bad lines, append first deliveries, upsert monthly spend."""
 
@@ -99,6 +108,7 @@ class FeedTableWriter:
                      .agg(F.count(F.lit(1)).alias("_n"), sum_cents("TRANSACTION_VALUE").alias("_v")))
             before = _earlier_batches(spark, self.monthly, batch_id)
             if before is not None:
+                before = _since_totals(before, batch_id - 1)
                 touched = delta.select("CUST_SSN", "month")
                 current = latest_per_key(before.join(touched, ["CUST_SSN", "month"], "left_semi"),
                                          ["CUST_SSN", "month"])
@@ -112,6 +122,9 @@ class FeedTableWriter:
                 F.when(F.col("total_value").isNull() & F.col("_v").isNull(), F.lit(None).cast(CENTS))
                 .otherwise(F.coalesce("total_value", F.lit(0).cast(CENTS))
                            + F.coalesce("_v", F.lit(0).cast(CENTS))).cast(CENTS).alias("total_value"))
+            if before is not None and batch_id % TOTALS_EVERY == 0:
+                rest = latest_per_key(before, ["CUST_SSN", "month"]).join(touched, ["CUST_SSN", "month"], "left_anti")
+                upsert = upsert.unionByName(rest)
             _write_batch(upsert, self.monthly, batch_id)
         parsed.unpersist()
         delivered.unpersist()
@@ -138,7 +151,9 @@ def transaction_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def monthly_spend_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(os.path.join(out, "monthly_spend")), ["CUST_SSN", "month"])
+    log = spark.read.parquet(os.path.join(out, "monthly_spend"))
+    last = log.agg(F.max("batch_id")).first()[0]
+    return latest_per_key(log if last is None else _since_totals(log, last), ["CUST_SSN", "month"])
 
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:

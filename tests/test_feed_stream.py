@@ -41,6 +41,18 @@ def test_a_stream_stopped_in_mid_run_goes_on_without_loss_or_repeats(spark, land
     assert bad == {"not json": "oops", "no TRANSACTION_ID": record(None, 6)}
 
 
+@pytest.mark.parametrize("every", [1, 2, 16])
+def test_monthly_totals_carry_over_however_often_they_are_written_whole(spark, tmp_path, monkeypatch, every):
+    monkeypatch.setattr(feed_stream, "TOTALS_EVERY", every)
+    out, writer = str(tmp_path / "out"), feed_stream.FeedTableWriter(str(tmp_path / "out"))
+    customers = [[1, 2], [1], [3], [1, 3], [2]]
+    for batch, ssns in [*enumerate(customers), (4, customers[4])]:  # the last batch is replayed
+        lines = [("f", i, record(10 * batch + i, 5, CUST_SSN=100000000 + ssn)) for i, ssn in enumerate(ssns)]
+        writer(spark.createDataFrame(lines, "file_name string, line_no long, line string"), batch)
+    found = {r.CUST_SSN - 100000000: (r.transactions, float(r.total_value)) for r in feed_stream.monthly_spend_table(spark, out).collect()}
+    assert found == {1: (3, 7.5), 2: (2, 5.0), 3: (2, 5.0)}
+
+
 def test_daily_counts_do_not_change_when_a_feed_batch_is_replayed(spark, landing, tmp_path):
     out, windows = str(tmp_path / "out"), str(tmp_path / "windows")
     feed_stream.run_card_feed_stream(spark, landing, out, max_files_per_trigger=None, monthly=False)
