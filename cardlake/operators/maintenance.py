@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.operators.ordering import number_rows
+from cardlake.session import broadcast_if_bounded, checkpointed
 
 
 def first_per_key(df: DataFrame, key: Sequence[str] | str, order_by: Sequence) -> DataFrame:
@@ -126,10 +127,16 @@ def check_constraints(df: DataFrame, table: str, key: str | None = None, not_nul
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """Child rows whose non-null key has no parent row (checked on distinct keys, then picked out)."""
+    """Child rows whose non-null key has no parent row.
+
+    Checked on distinct keys. The broken ones, if few enough, are sent to the
+    child rows, so the rows of a very common key are never gathered in one task.
+    """
     keys = child.select(child_key).where(F.col(child_key).isNotNull()).distinct()
-    missing = keys.join(parent.select(F.col(parent_key).alias(child_key)), child_key, "left_anti")
-    return child.join(missing, child_key, "left_semi")
+    known = parent.select(F.col(parent_key).alias(child_key), F.lit(True).alias("_known"))
+    # Spark would move an anti join below the distinct, where it meets every child row.
+    missing = checkpointed(keys.join(known, child_key, "left").where(F.col("_known").isNull()).select(child_key))
+    return child.join(broadcast_if_bounded(missing), child_key, "left_semi")
 
 
 def apply_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

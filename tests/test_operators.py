@@ -78,6 +78,16 @@ def test_find_orphans(spark):
     assert [r.id for r in maintenance.find_orphans(child, parent, "k", "k").collect()] == [2]
 
 
+def test_find_orphans_never_gathers_the_rows_of_a_common_key(spark, monkeypatch):
+    monkeypatch.setattr(maintenance, "checkpointed", lambda df: df)  # the plan then shows both steps
+    child = spark.range(20_000).selectExpr("id", "if(id < 19000, 1, id) AS k")
+    parent = spark.range(19_500).selectExpr("id AS k")
+    found = maintenance.find_orphans(child, parent, "k", "k")
+    assert sorted(r.id for r in found.collect()) == list(range(19_500, 20_000))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan and "strategy=broadcast" in plan
+
+
 def test_histogram_matches_numpy(spark):
     rng = np.random.default_rng(7)
     values = rng.integers(1, 41, 500).astype(float)
