@@ -29,3 +29,11 @@ def test_checkpointed_cuts_lineage(spark):
     df = session.checkpointed(spark.range(5).selectExpr("id * 2 AS x"))
     assert sorted(r.x for r in df.collect()) == [0, 2, 4, 6, 8]
     assert "Range" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_large_inputs_are_dealt_out_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    few = spark.range(500)
+    assert session.dealt_by(few, "id") is few
+    dealt = session.dealt_by(spark.range(20_000), "id")
+    assert dealt.rdd.getNumPartitions() == 40 and dealt.distinct().count() == 20_000
