@@ -18,6 +18,7 @@ def test_top_customers_by_spend_matches_reference(spark, scale):
     (jobs.customer_monthly_statements, banking.CUSTOMER_MONTHLY_STATEMENTS_SQL),
     (jobs.spend_by_state_month, banking.SPEND_BY_STATE_MONTH_SQL),
     (jobs.card_velocity_alerts, banking.CARD_VELOCITY_ALERTS_SQL),
+    (jobs.monthly_spend_change, banking.MONTHLY_SPEND_CHANGE_SQL),
 ])
 def test_a_task_holds_few_transactions_of_a_large_feed(spark, monkeypatch, report, sql):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
